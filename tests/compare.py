@@ -21,11 +21,13 @@ def duck(base: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v, digits):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer():
+            return int(v)
         return round(v, digits)
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
