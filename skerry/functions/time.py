@@ -49,29 +49,41 @@ ISO_TIME_PATTERN = (
 )
 
 
-def parse_iso_time(text: str | Column) -> Column:
-    """Parse ISO-8601 text into a UTC TIMESTAMP_NTZ, or null when the text
-    does not have the accepted shape or names no real date and time.
-
-    A time with an offset is converted to UTC; one without is taken as UTC."""
+def iso_time_parts(text: str | Column) -> Column:
+    """The ten fields of an accepted time text as an array of strings (empty
+    for absent parts): year, month, day, hour, minute, second, fraction,
+    offset sign, offset hours, offset minutes. Null when the text does not
+    have the accepted shape. One regular-expression rewrite finds them all."""
     t = F.col(text) if isinstance(text, str) else text
     s = F.regexp_replace(t, r"Z\z", "")
-    shaped = s.rlike(ISO_TIME_PATTERN)
+    canon = F.regexp_replace(s, ISO_TIME_PATTERN, "$1|$2|$3|$4|$5|$6|$7|$8|$9|$10")
+    return F.when(s.rlike(ISO_TIME_PATTERN), F.split(canon, r"\|"))
+
+
+def iso_time_from_parts(parts: str | Column) -> Column:
+    """A UTC TIMESTAMP_NTZ from ``iso_time_parts``, or null when the parts name
+    no real date and time. A time with an offset is converted to UTC; one
+    without is taken as UTC."""
+    p = F.col(parts) if isinstance(parts, str) else parts
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, ISO_TIME_PATTERN, i)
+    def txt(i: int) -> Column:
+        return F.element_at(p, i)
 
     def num(i: int) -> Column:
-        return F.when(part(i) == "", F.lit(0)).otherwise(part(i).cast("int"))
+        return F.when(txt(i) == "", F.lit(0)).otherwise(txt(i).cast("int"))
 
-    frac = F.rpad(part(7), 6, "0")
-    seconds = F.concat(F.lpad(num(6).cast("string"), 2, "0"), F.lit("."), frac).cast("decimal(8,6)")
-    local = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), num(4), num(5), seconds
-    )
+    seconds = F.concat(F.lpad(num(6).cast("string"), 2, "0"), F.lit("."), F.rpad(txt(7), 6, "0"))
+    local = F.try_make_timestamp_ntz(txt(1).cast("int"), txt(2).cast("int"), txt(3).cast("int"),
+                                     num(4), num(5), seconds.cast("decimal(8,6)"))
     offset = F.make_dt_interval(F.lit(0), num(9), num(10), F.lit(0))
-    utc = (F.when(part(8) == "+", local - offset)
-           .when(part(8) == "-", local + offset)
+    utc = (F.when(txt(8) == "+", local - offset)
+           .when(txt(8) == "-", local + offset)
            .otherwise(local))
     fields_ok = (num(4) < 24) & (num(5) < 60) & (num(6) < 60) & (num(9) < 24) & (num(10) < 60)
-    return F.when(shaped & fields_ok, utc)
+    return F.when(p.isNotNull() & fields_ok, utc)
+
+
+def parse_iso_time(text: str | Column) -> Column:
+    """Parse ISO-8601 text into a UTC TIMESTAMP_NTZ, or null when the text
+    does not have the accepted shape or names no real date and time."""
+    return iso_time_from_parts(iso_time_parts(text))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skerry.functions.text import decode_utf8, utf8_flag
-from skerry.functions.time import parse_iso_time
+from skerry.functions.time import iso_time_from_parts, iso_time_parts
 
 MAX_ID_LENGTH = 21
 NEW_POST = "new_post"
@@ -26,6 +26,7 @@ BAD_TIMESTAMP = "bad_timestamp"
 TOO_LONG = "too_long"
 
 ENVELOPE = ["partition", "offset"]
+PARSE_METRICS = "message_parse"
 EVENT_COLUMNS = ["partition", "offset", "event_type", "user_id", "post_id", "created_at"]
 
 
@@ -68,21 +69,28 @@ def parse_messages(msgs: DataFrame, keep_raw: bool = False) -> DataFrame:
         _json_field(v, "user_id").alias("user_id"),
         _json_field(v, "post_id").alias("post_id"),
         _json_field(v, "timestamp").alias("_ts_text"))
+    # Each stage is its own projection; the optimizer keeps them apart rather
+    # than repeat the JSON parse and the time parse in every later use.
+    timed = fields.withColumn("_ts_parts", iso_time_parts(F.col("_ts_text")))
+    timed = timed.withColumn("_parsed_ts", iso_time_from_parts(F.col("_ts_parts")))
     ts_given = F.col("_ts_text").isNotNull() & (F.col("_ts_text") != "")
-    parsed_ts = parse_iso_time(F.col("_ts_text"))
     missing = F.col("event_type").isNull() | F.col("user_id").isNull() | F.col("post_id").isNull()
     too_long = (F.length("user_id") > MAX_ID_LENGTH) | (F.length("post_id") > MAX_ID_LENGTH)
-    with_time = fields.withColumn("_parsed_ts", parsed_ts)
     reason = (F.when(F.col("_malformed"), F.lit(MALFORMED))
               .when(missing, F.lit(MISSING_FIELD))
               .when(ts_given & F.col("_parsed_ts").isNull(), F.lit(BAD_TIMESTAMP))
               .when(too_long, F.lit(TOO_LONG)))
     broker_time = F.col("timestamp").cast("timestamp_ntz")
-    return with_time.select(
+    out = timed.select(
         *ENVELOPE, "event_type", "user_id", "post_id",
         F.when(ts_given, F.col("_parsed_ts")).otherwise(broker_time).alias("created_at"),
         reason.alias("reject_reason"),
         *[F.col(c).alias(c[1:]) for c in raw])
+    # Parse counts as observed metrics (reported with each batch or stream
+    # progress). Filters on the result stay above this point, so the parse
+    # above runs once per message instead of being copied into each filter.
+    return out.observe(PARSE_METRICS, F.count(F.lit(1)).alias("messages"),
+                       F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"))
 
 
 def validate(parsed: DataFrame) -> DataFrame:

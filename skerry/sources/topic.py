@@ -46,4 +46,13 @@ def stream_topic(spark: SparkSession, source: str | dict, max_per_trigger: int |
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    return _envelope(reader.parquet(source))
+    return _envelope(reader.parquet(_as_glob(source)))
+
+
+def _as_glob(path: str) -> str:
+    # The file stream source needs a directory or a glob; a one-element glob
+    # over the last path component accepts a single dump file as well.
+    if any(ch in path for ch in "*?[{"):
+        return path
+    head, _, last = path.rstrip("/").rpartition("/")
+    return f"{head}/{{{last}}}" if last else path
