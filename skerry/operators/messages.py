@@ -9,6 +9,8 @@ code generation, and bad messages become rows with a reason instead of errors.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ TOO_LONG = "too_long"
 
 ENVELOPE = ["partition", "offset"]
 PARSE_METRICS = "message_parse"
+_parse_ids = itertools.count(1)
 EVENT_COLUMNS = ["partition", "offset", "event_type", "user_id", "post_id", "created_at"]
 
 
@@ -43,7 +46,7 @@ def _json_field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "string")
 
 
-def parse_messages(msgs: DataFrame, keep_raw: bool = False) -> DataFrame:
+def parse_messages(msgs: DataFrame, keep_raw: bool = False, metrics_name: str | None = None) -> DataFrame:
     """Envelope plus the parsed fields, the event time and a reject reason.
 
     ``reject_reason`` is the first that applies: ``malformed`` (null value,
@@ -52,7 +55,9 @@ def parse_messages(msgs: DataFrame, keep_raw: bool = False) -> DataFrame:
     accepted), ``too_long`` (an id over 21 characters); null when accepted.
     ``created_at`` is the parsed time in UTC, or the broker time when the
     message gives none. ``keep_raw`` also keeps the broker timestamp, key and
-    value bytes (for the quarantine)."""
+    value bytes (for the quarantine). Counts of parsed and rejected messages
+    are observed under ``metrics_name`` (default: a name unique to the call,
+    since one plan may parse several inputs)."""
     raw = ["_timestamp", "_key", "_value"] if keep_raw else []
     text = decode_utf8(F.col("value"))
     staged = msgs.select(*ENVELOPE, "timestamp", text.alias("_text"),
@@ -89,7 +94,8 @@ def parse_messages(msgs: DataFrame, keep_raw: bool = False) -> DataFrame:
     # Parse counts as observed metrics (reported with each batch or stream
     # progress). Filters on the result stay above this point, so the parse
     # above runs once per message instead of being copied into each filter.
-    return out.observe(PARSE_METRICS, F.count(F.lit(1)).alias("messages"),
+    name = metrics_name or f"{PARSE_METRICS}_{next(_parse_ids)}"
+    return out.observe(name, F.count(F.lit(1)).alias("messages"),
                        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"))
 
 

@@ -163,14 +163,20 @@ def store_batch(spark: SparkSession, wh: Warehouse, messages: DataFrame, batch_i
 
 # --- fact maintenance ---------------------------------------------------------
 
+def _by_date(df: DataFrame) -> DataFrame:
+    # Rows of one date go to few tasks, so each date gets few files; AQE's
+    # rebalance splits a date that is much larger than the others.
+    return df.hint("rebalance", "hour_date")
+
+
 def _stage(spark: SparkSession, wh: Warehouse, df: DataFrame, name: str, partitioned: bool = True) -> DataFrame:
     """Write ``df`` to a staging folder and read it back: the plan is cut
     there, so later steps and retries never recompute it."""
     path = wh.staging(name)
-    writer = df.write.mode("overwrite")
     if partitioned:
-        writer = writer.partitionBy("hour_date")
-    writer.parquet(path)
+        _by_date(df).write.mode("overwrite").partitionBy("hour_date").parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -187,7 +193,7 @@ def upsert_facts(spark: SparkSession, wh: Warehouse, name: str, new_rows: DataFr
     new = new_rows.withColumn("hour_date", F.to_date("hour_start"))
     existing = read_if_exists(spark, path)
     if existing is None:
-        new.write.mode("overwrite").partitionBy("hour_date").parquet(path)
+        _by_date(new).write.mode("overwrite").partitionBy("hour_date").parquet(path)
         return
     if strict:
         clash = existing.join(new.select(*keys), keys, "left_semi")
@@ -291,11 +297,19 @@ def affected_hours(spark: SparkSession, wh: Warehouse, batch_id: str) -> DataFra
 
 
 def refresh_hours(spark: SparkSession, wh: Warehouse, hours: DataFrame) -> None:
-    """Recompute and replace the facts of the given hours in both tables."""
+    """Recompute and replace the facts of the given hours in both tables.
+
+    The hours' overall time range is applied as a plain range predicate, which
+    reaches the Parquet scans and skips row groups outside it; the exact hour
+    list then keeps only rows of the listed hours."""
     hours = _stage(spark, wh, hours.select("hour_start"), "hours", partitioned=False)
+    span = hours.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
+    if span["lo"] is None:
+        return
+    lo, hi = span["lo"], span["hi"] + dt.timedelta(hours=1)
     events, posts = wh.events(spark), wh.posts(spark)
-    ev = eng.restrict_to_hours(events, hours)
-    po = eng.restrict_to_hours(posts, hours)
+    ev = eng.restrict_to_hours(events.filter(in_range("created_at", lo, hi)), hours)
+    po = eng.restrict_to_hours(posts.filter(in_range("created_at", lo, hi)), hours)
     upsert_facts(spark, wh, "post_stats", eng.hourly_post_stats(ev), POST_KEYS, replace_hours=True)
     upsert_facts(spark, wh, "user_stats", eng.hourly_user_stats(ev, po, authors=posts), USER_KEYS,
                  replace_hours=True)

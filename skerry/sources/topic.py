@@ -23,13 +23,23 @@ def _envelope(df: DataFrame) -> DataFrame:
             .filter(F.col("partition").isNotNull() & F.col("offset").isNotNull()))
 
 
-def read_topic(spark: SparkSession, source: str | dict) -> DataFrame:
-    """The whole topic as a batch DataFrame."""
+def read_topic(spark: SparkSession, source: str | dict, min_partitions: int | None = None) -> DataFrame:
+    """The whole topic as a batch DataFrame.
+
+    Parsing is CPU-bound, so the read is spread over at least
+    ``min_partitions`` tasks (default: the session's default parallelism):
+    Kafka splits its partitions itself; a dump with fewer file splits than
+    that is redistributed once. Large inputs already have more splits and are
+    left as they are."""
     prepare(spark)
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
     if isinstance(source, dict):
-        opts = {"startingOffsets": "earliest", "endingOffsets": "latest", **source}
+        opts = {"startingOffsets": "earliest", "endingOffsets": "latest", "minPartitions": str(wanted), **source}
         return _envelope(spark.read.format("kafka").options(**opts).load())
-    return _envelope(spark.read.schema(ENVELOPE_SCHEMA).parquet(source))
+    df = _envelope(spark.read.schema(ENVELOPE_SCHEMA).parquet(source))
+    if df.rdd.getNumPartitions() < wanted:
+        df = df.repartition(wanted)
+    return df
 
 
 def stream_topic(spark: SparkSession, source: str | dict, max_per_trigger: int | None = None) -> DataFrame:
