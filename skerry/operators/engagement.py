@@ -189,6 +189,14 @@ def hourly_user_stats(events: DataFrame, posts: DataFrame, authors: DataFrame |
     return with_engagement_score(sums, repost_weight, like_weight).select(*USER_STATS_COLUMNS)
 
 
+def daily_user_stats(hourly: DataFrame) -> DataFrame:
+    """Roll the hourly user facts up to days: every count and the engagement
+    score summed per (day, user)."""
+    measures = USER_STATS_COLUMNS[2:]
+    return (hourly.groupBy(F.to_date("hour_start").alias("day"), "user_id")
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in measures]))
+
+
 def restrict_to_hours(df: DataFrame, hours: DataFrame) -> DataFrame:
     """Rows whose ``created_at`` falls in one of the listed ``hour_start`` hours."""
     h = hours.select(F.col("hour_start").alias("_h")).distinct()

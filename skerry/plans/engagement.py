@@ -92,6 +92,11 @@ def hourly_user_stats(spark: SparkSession, base: str) -> DataFrame:
     return eng.hourly_user_stats(tables.stored_events(spark, base), tables.stored_posts(spark, base))
 
 
+def daily_user_stats(spark: SparkSession, base: str) -> DataFrame:
+    """The user facts per day, rolled up from the hourly facts."""
+    return eng.daily_user_stats(hourly_user_stats(spark, base))
+
+
 def most_liked_users(spark: SparkSession, base: str, hour=REPORT_HOUR, k: int = TOP_K) -> DataFrame:
     return eng.most_liked_users(hourly_user_stats(spark, base), hour, k)
 
@@ -252,3 +257,11 @@ SELECT hour_start, board, CAST(rank AS INTEGER) AS rank, user_id, likes_received
          user_id, likes_received, engagement_score, likes_given, reposts_made FROM stats)
 WHERE rank <= 10
 """
+
+DAILY_USER_STATS_SQL = """
+SELECT CAST(hour_start AS DATE) AS day, user_id,
+       CAST(sum(likes_given) AS BIGINT) AS likes_given, CAST(sum(likes_received) AS BIGINT) AS likes_received,
+       CAST(sum(reposts_made) AS BIGINT) AS reposts_made, CAST(sum(reposts_received) AS BIGINT) AS reposts_received,
+       CAST(sum(engagement_score) AS BIGINT) AS engagement_score
+FROM (""" + HOURLY_USER_STATS_SQL + """) GROUP BY 1, 2
+"""

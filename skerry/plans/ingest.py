@@ -6,6 +6,7 @@ micro-batch."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skerry.operators import messages as msg
 from skerry.sources import tables, topic
@@ -59,11 +60,23 @@ def events_append(spark: SparkSession, base: str) -> DataFrame:
     return msg.append_events(tables.stored_events(spark, base), topic_reactions(spark, base))
 
 
+def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected topic messages per broker day and reject reason: how healthy
+    the producers are, and which rule rejects them."""
+    rejected = msg.rejected(msg.parse_messages(_messages(spark, base), keep_raw=True))
+    day = F.to_date(F.col("timestamp").cast("timestamp_ntz"))
+    return rejected.groupBy(day.alias("day"), "reject_reason").agg(F.count(F.lit(1)).alias("messages"))
+
+
 # --- reference SQL ----------------------------------------------------------
 
 TOPIC_SAMPLE_SQL = """
-SELECT "partition", "offset",
-       CASE WHEN key IS NOT NULL AND try(decode(key)) IS NOT NULL THEN decode(key) END AS key_text,
-       CASE WHEN value IS NOT NULL AND try(decode(value)) IS NOT NULL THEN decode(value) END AS value_text
+SELECT "partition", "offset", try(decode(key)) AS key_text, try(decode(value)) AS value_text
 FROM feed_messages ORDER BY "partition", "offset" LIMIT 100
 """
+
+MESSAGE_DECODE_SQL = """
+SELECT "partition", "offset", try(decode(key)) AS key_text, try(decode(value)) AS value_text,
+       CASE WHEN value IS NULL THEN NULL ELSE try(decode(value)) IS NOT NULL END AS valid_utf8
+FROM feed_messages
+"""

@@ -35,6 +35,8 @@ def _norm(v, digits):
         return v.tz_localize(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     if v is pd.NaT:
         return None
     if hasattr(v, "item"):

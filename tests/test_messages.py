@@ -145,3 +145,16 @@ def test_first_announcement_wins(spark):
     out = sorted(tuple(r) for r in msg.insert_posts(stored, cand).collect())
     assert out == [("p0", "z", dt.datetime(2023, 1, 1)), ("p1", "b", dt.datetime(2024, 1, 1, 2)),
                    ("p2", "c", dt.datetime(2024, 1, 1, 3))]
+
+
+def test_quarantine_summary_counts_every_reject(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    table = pq.read_table(os.path.join(base, "feed_messages.parquet")).to_pylist()
+    expected = {}
+    for r in table:
+        reason, _ = py_parse(r["value"], r["timestamp"].astimezone(dt.timezone.utc))
+        if reason:
+            key = (r["timestamp"].astimezone(dt.timezone.utc).date(), reason)
+            expected[key] = expected.get(key, 0) + 1
+    got = {(r.day, r.reject_reason): r.messages for r in ingest.quarantine_summary(spark, base).collect()}
+    assert got == expected
