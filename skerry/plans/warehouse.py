@@ -271,8 +271,11 @@ def affected_hours(spark: SparkSession, wh: Warehouse, batch_id: str) -> DataFra
     """Hours whose facts a stored batch can change: the hours of its
     reactions, the creation hours of posts it adds or re-resolves (before and
     after), and the hours of every stored reaction on those posts, whose
-    author is now known."""
-    events_all = wh.events(spark)
+    author is now known.
+
+    The last set comes from the post fact table, which holds one row per post
+    and hour with reactions, instead of a scan of every stored reaction; the
+    batch's own reactions are covered by the first set."""
     new_events = wh.appended_events(spark)
     hours = []
     if new_events is not None:
@@ -286,8 +289,12 @@ def affected_hours(spark: SparkSession, wh: Warehouse, batch_id: str) -> DataFra
         changed = before.exceptAll(after).unionByName(after.exceptAll(before))
         hours.append(changed.select(hour_start("created_at").alias("hour_start")))
         changed_ids = changed.select("post_id").distinct()
-        hours.append(events_all.join(changed_ids, "post_id", "left_semi")
-                     .select(hour_start("created_at").alias("hour_start")))
+        post_facts = wh.facts(spark, "post_stats")
+        if post_facts is not None:
+            hours.append(post_facts.join(changed_ids, "post_id", "left_semi").select("hour_start"))
+        else:
+            hours.append(wh.events(spark).join(changed_ids, "post_id", "left_semi")
+                         .select(hour_start("created_at").alias("hour_start")))
     if not hours:
         return spark.createDataFrame([], "hour_start timestamp_ntz")
     out = hours[0]

@@ -94,3 +94,21 @@ def test_ingest_and_refresh_equals_recompute_over_merged(spark, sf001):
     assert spark_rows(wh.post_stats(spark)) == spark_rows(eng.hourly_post_stats(merged_events))
     quarantined = wh.quarantine(spark)
     assert quarantined.count() == msg.parse_messages(messages).filter("reject_reason is not null").count()
+
+
+def test_two_ingest_batches_equal_recompute(spark, sf001):
+    wh = whm.Warehouse(tempfile.mkdtemp(prefix="wh-", dir="/tmp"),
+                       tables.table_path(sf001, "stored_events"), tables.table_path(sf001, "stored_posts"))
+    whm.full_refresh(spark, wh)
+    messages = topic.read_topic(spark, tables.table_path(sf001, "feed_messages"))
+    # Later partitions first, so the second batch holds earlier positions of
+    # some repeated post announcements.
+    first = messages.filter(F.col("partition") >= 2)
+    second = messages.filter(F.col("partition") < 2)
+    whm.ingest_and_refresh(spark, wh, first, "one")
+    got = spark_rows(whm.ingest_and_refresh(spark, wh, second, "two"))
+    merged_events = msg.append_events(tables.stored_events(spark, sf001), topic_reactions(spark, sf001))
+    parsed = msg.accepted(msg.parse_messages(messages))
+    merged_posts = msg.insert_posts(tables.stored_posts(spark, sf001), msg.announcements(parsed))
+    assert got == spark_rows(eng.hourly_user_stats(merged_events, merged_posts))
+    assert spark_rows(wh.post_stats(spark)) == spark_rows(eng.hourly_post_stats(merged_events))
