@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.operators import messages as msg
+from skerry.plans import warehouse
+from skerry.session import join_path, work_dir
 from skerry.sources import tables, topic
 
 SAMPLE_SIZE = 100
@@ -30,8 +32,13 @@ def message_decode(spark: SparkSession, base: str) -> DataFrame:
     return msg.decode_messages(_messages(spark, base))
 
 
-def event_validate(spark: SparkSession, base: str) -> DataFrame:
-    return msg.validate(_parsed(spark, base))
+def event_validate(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """A reject reason (or null) for every message; rejected messages, with
+    their raw bytes and reason, are written to a quarantine table."""
+    parsed = msg.parse_messages(_messages(spark, base), keep_raw=True)
+    quarantine = quarantine or join_path(work_dir(spark, "quarantine"), "quarantine")
+    msg.rejected(parsed).write.mode("overwrite").parquet(quarantine)
+    return msg.validate(parsed)
 
 
 def event_timestamp(spark: SparkSession, base: str) -> DataFrame:
@@ -52,12 +59,21 @@ def topic_reactions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def posts_insert(spark: SparkSession, base: str) -> DataFrame:
-    candidates = msg.announcements(msg.accepted(_parsed(spark, base)))
-    return msg.insert_posts(tables.stored_posts(spark, base), candidates)
+    """Store the topic as one batch in a warehouse seeded with the stored
+    tables and return its post table: stored posts plus the first
+    announcement of each new post id."""
+    wh = warehouse.for_tables(spark, base, "posts-insert")
+    warehouse.store_batch(spark, wh, _messages(spark, base), "topic")
+    return wh.posts(spark)
 
 
 def events_append(spark: SparkSession, base: str) -> DataFrame:
-    return msg.append_events(tables.stored_events(spark, base), topic_reactions(spark, base))
+    """Store the topic as one batch in a warehouse seeded with the stored
+    tables and return its event table: stored events plus every accepted
+    like and repost, duplicates kept."""
+    wh = warehouse.for_tables(spark, base, "events-append")
+    warehouse.store_batch(spark, wh, _messages(spark, base), "topic")
+    return wh.events(spark)
 
 
 def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:

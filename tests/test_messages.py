@@ -158,3 +158,14 @@ def test_quarantine_summary_counts_every_reject(spark, data_root):
             expected[key] = expected.get(key, 0) + 1
     got = {(r.day, r.reject_reason): r.messages for r in ingest.quarantine_summary(spark, base).collect()}
     assert got == expected
+
+
+def test_append_and_insert_jobs_store_the_batch(spark, sf001):
+    from tests.compare import spark_rows
+    from skerry.sources import tables
+    parsed = msg.accepted(msg.parse_messages(ingest._messages(spark, sf001)))
+    appended = msg.append_events(tables.stored_events(spark, sf001), msg.reactions(parsed))
+    assert spark_rows(ingest.events_append(spark, sf001)) == spark_rows(appended)
+    inserted = msg.insert_posts(tables.stored_posts(spark, sf001), msg.announcements(parsed))
+    assert spark_rows(ingest.posts_insert(spark, sf001)) == spark_rows(inserted)
+    assert ingest.event_validate(spark, sf001).filter("reject_reason is null").count() == parsed.count()

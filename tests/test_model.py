@@ -117,8 +117,8 @@ def test_weights_table_scoring_equals_mllib(spark, pairs):
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
 
 
-def test_split_is_seeded_and_order_free(spark, sf01_or_001):
-    base = sf01_or_001
+def test_split_is_seeded_and_order_free(spark, sf01):
+    base = sf01
     pairs = rt.training_pairs(rt.rating_tag_join(tables.movie_ratings(spark, base), tables.movie_tags(spark, base)),
                               strip=True, keep_keys=True)
     a = mdl.seeded_split(pairs)
@@ -131,7 +131,7 @@ def test_split_is_seeded_and_order_free(spark, sf01_or_001):
 
 
 @pytest.fixture(scope="module")
-def sf01_or_001(data_root):
+def sf01(data_root):
     return os.path.join(data_root, "sf0.1")
 
 
