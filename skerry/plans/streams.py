@@ -1,6 +1,7 @@
 """Streaming jobs over a folder of stored tables, whose ``feed_messages``
 dump stands in for the topic: each job streams it from the start to the end
-and returns the stored result."""
+and returns the stored result. The dump is one file, so each micro-batch is
+spread over the default parallelism before parsing."""
 
 from __future__ import annotations
 
@@ -21,10 +22,12 @@ def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Stream the topic into a warehouse seeded with the stored tables and
     return the stored reactions with their positions."""
     wh = whm.for_tables(spark, base, "stream-ingest")
-    return ingest.run_ingest(spark, wh, tables.table_path(base, "feed_messages"))
+    return ingest.run_ingest(spark, wh, tables.table_path(base, "feed_messages"),
+                             min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def stream_hourly_post_stats(spark: SparkSession, base: str) -> DataFrame:
     """Stream the topic and keep the hourly post facts current; return them."""
     wh = whm.Warehouse(work_dir(spark, "stream-post-stats"))
-    return post_stats.run_post_stats(spark, wh, tables.table_path(base, "feed_messages"))
+    return post_stats.run_post_stats(spark, wh, tables.table_path(base, "feed_messages"),
+                                     min_partitions=spark.sparkContext.defaultParallelism)

@@ -42,21 +42,28 @@ def read_topic(spark: SparkSession, source: str | dict, min_partitions: int | No
     return df
 
 
-def stream_topic(spark: SparkSession, source: str | dict, max_per_trigger: int | None = None) -> DataFrame:
+def stream_topic(spark: SparkSession, source: str | dict, max_per_trigger: int | None = None,
+                 min_partitions: int | None = None) -> DataFrame:
     """The topic as a streaming DataFrame from its earliest position.
 
-    For Kafka, ``max_per_trigger`` caps offsets per micro-batch; for a folder
-    of files it caps files per micro-batch."""
+    For Kafka, ``max_per_trigger`` caps offsets per micro-batch and
+    ``min_partitions`` (default: the default parallelism) splits topic
+    partitions into more tasks. For a folder of files, ``max_per_trigger``
+    caps files per micro-batch, and ``min_partitions``, when given,
+    redistributes each micro-batch over that many tasks (for dumps made of
+    few large files)."""
     prepare(spark)
     if isinstance(source, dict):
-        opts = {"startingOffsets": "earliest", "failOnDataLoss": "false", **source}
+        opts = {"startingOffsets": "earliest", "failOnDataLoss": "false",
+                "minPartitions": str(min_partitions or spark.sparkContext.defaultParallelism), **source}
         if max_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
         return _envelope(spark.readStream.format("kafka").options(**opts).load())
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    return _envelope(reader.parquet(_as_glob(source)))
+    df = _envelope(reader.parquet(_as_glob(source)))
+    return df.repartition(min_partitions) if min_partitions else df
 
 
 def _as_glob(path: str) -> str:

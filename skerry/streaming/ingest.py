@@ -28,10 +28,11 @@ def batch_name(batch_id: int) -> str:
 
 def start_ingest(spark: SparkSession, wh: whm.Warehouse, source: str | dict, checkpoint: str | None = None,
                  max_per_trigger: int | None = None, available_now: bool = True,
-                 after_batch: Callable[[int], None] | None = None) -> StreamingQuery:
+                 after_batch: Callable[[int], None] | None = None,
+                 min_partitions: int | None = None) -> StreamingQuery:
     """Start the ingest query. ``after_batch`` is called with the batch id once
     a batch is stored and before its progress is committed (monitoring hook)."""
-    stream = topic.stream_topic(spark, source, max_per_trigger)
+    stream = topic.stream_topic(spark, source, max_per_trigger, min_partitions)
     checkpoint = checkpoint or join_path(wh.root, "_checkpoints", "ingest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -46,8 +47,9 @@ def start_ingest(spark: SparkSession, wh: whm.Warehouse, source: str | dict, che
 
 def run_ingest(spark: SparkSession, wh: whm.Warehouse, source: str | dict, checkpoint: str | None = None,
                max_per_trigger: int | None = None,
-               after_batch: Callable[[int], None] | None = None) -> DataFrame:
+               after_batch: Callable[[int], None] | None = None,
+               min_partitions: int | None = None) -> DataFrame:
     """Consume everything available, then return the stored reactions."""
-    query = start_ingest(spark, wh, source, checkpoint, max_per_trigger, True, after_batch)
+    query = start_ingest(spark, wh, source, checkpoint, max_per_trigger, True, after_batch, min_partitions)
     query.awaitTermination()
     return whm.stored_reactions(spark, wh)

@@ -23,8 +23,9 @@ from skerry.sources import topic
 
 
 def start_post_stats(spark: SparkSession, wh: whm.Warehouse, source: str | dict, checkpoint: str | None = None,
-                     max_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    stream = topic.stream_topic(spark, source, max_per_trigger)
+                     max_per_trigger: int | None = None, available_now: bool = True,
+                     min_partitions: int | None = None) -> StreamingQuery:
+    stream = topic.stream_topic(spark, source, max_per_trigger, min_partitions)
     counts = eng.hourly_post_stats(msg.reactions(msg.accepted(msg.parse_messages(stream))))
     checkpoint = checkpoint or join_path(wh.root, "_checkpoints", "post_stats")
 
@@ -38,7 +39,7 @@ def start_post_stats(spark: SparkSession, wh: whm.Warehouse, source: str | dict,
 
 
 def run_post_stats(spark: SparkSession, wh: whm.Warehouse, source: str | dict, checkpoint: str | None = None,
-                   max_per_trigger: int | None = None) -> DataFrame:
+                   max_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
     """Consume everything available, then return the post fact table."""
-    start_post_stats(spark, wh, source, checkpoint, max_per_trigger).awaitTermination()
+    start_post_stats(spark, wh, source, checkpoint, max_per_trigger, True, min_partitions).awaitTermination()
     return wh.post_stats(spark)
