@@ -177,7 +177,8 @@ def _stage(spark: SparkSession, wh: Warehouse, df: DataFrame, name: str, partiti
         _by_date(df).write.mode("overwrite").partitionBy("hour_date").parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    # The known schema lets an empty stage (no data files) read back as empty.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def upsert_facts(spark: SparkSession, wh: Warehouse, name: str, new_rows: DataFrame, keys: list[str],
