@@ -31,3 +31,13 @@ def stream_hourly_post_stats(spark: SparkSession, base: str) -> DataFrame:
     wh = whm.Warehouse(work_dir(spark, "stream-post-stats"))
     return post_stats.run_post_stats(spark, wh, tables.table_path(base, "feed_messages"),
                                      min_partitions=spark.sparkContext.defaultParallelism)
+
+
+def stream_hourly_user_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Build the facts of the stored tables, then stream the topic in while
+    each batch refreshes the hours it affects; return the user facts."""
+    wh = whm.for_tables(spark, base, "stream-user-stats")
+    whm.full_refresh(spark, wh)
+    ingest.run_ingest(spark, wh, tables.table_path(base, "feed_messages"),
+                      min_partitions=spark.sparkContext.defaultParallelism, refresh_facts=True)
+    return wh.user_stats(spark)

@@ -40,3 +40,17 @@ def test_stream_post_stats_equal_batch(spark, sf001):
     got = spark_rows(post_stats.run_post_stats(spark, wh, path, ckpt))
     assert got == spark_rows(eng.hourly_post_stats(ingest.topic_reactions(spark, sf001)))
     assert spark_rows(post_stats.run_post_stats(spark, wh, path, ckpt)) == got
+
+
+def test_stream_with_fact_refresh_equals_recompute(spark, sf001):
+    from skerry.plans import warehouse
+    wh = whm.Warehouse(tempfile.mkdtemp(prefix="wh-", dir="/tmp"), tables.table_path(sf001, "stored_events"),
+                       tables.table_path(sf001, "stored_posts"))
+    warehouse.full_refresh(spark, wh)
+    path = tables.table_path(sf001, "feed_messages")
+    stream_ingest.run_ingest(spark, wh, path, wh.root + "/_ckpt", min_partitions=4, refresh_facts=True)
+    merged_events = msg.append_events(tables.stored_events(spark, sf001), ingest.topic_reactions(spark, sf001))
+    parsed = msg.accepted(msg.parse_messages(topic.read_topic(spark, path)))
+    merged_posts = msg.insert_posts(tables.stored_posts(spark, sf001), msg.announcements(parsed))
+    assert spark_rows(wh.user_stats(spark)) == spark_rows(eng.hourly_user_stats(merged_events, merged_posts))
+    assert spark_rows(wh.post_stats(spark)) == spark_rows(eng.hourly_post_stats(merged_events))
