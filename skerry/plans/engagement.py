@@ -35,7 +35,13 @@ def hour_range_filter(spark: SparkSession, base: str, start=RANGE_START, end=RAN
 
 def warehouse_scan(spark: SparkSession, base: str, start=POSTS_START, end=POSTS_END) -> DataFrame:
     """Stored posts created in ``[start, end)``, read with bound SQL parameters."""
-    posts = tables.stored_posts(spark, base)
+    return posts_created_between(spark, tables.stored_posts(spark, base), start, end)
+
+
+def posts_created_between(spark: SparkSession, posts: DataFrame, start, end) -> DataFrame:
+    """Posts with ``start <= created_at < end``, the bounds passed as bound
+    parameters. ``posts`` may come from Parquet or from ``tables.read_jdbc``;
+    either way the range predicate reaches the source."""
     return spark.sql(
         "SELECT post_id, author_id, created_at FROM {posts} "
         "WHERE created_at >= CAST(:start AS TIMESTAMP_NTZ) AND created_at < CAST(:end AS TIMESTAMP_NTZ)",

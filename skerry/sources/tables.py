@@ -51,3 +51,10 @@ def movie_tags(spark: SparkSession, base: str) -> DataFrame:
 
 def text_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "text_lines", TEXT_LINES)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    """A table of an external database. Filters and column selections on the
+    result are pushed into the database's query where the dialect allows."""
+    prepare(spark)
+    return spark.read.jdbc(url, table, properties=properties or {})
