@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skerry.functions.text import strip_space
@@ -97,6 +97,21 @@ def rating_model_fit(spark: SparkSession, base: str) -> DataFrame:
     return fitted.model.terms(spark)
 
 
+def tag_term_report(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The k terms that raise and the k that lower the in-sample model's
+    predicted rating the most, as ``(direction, rank, term, weight)``."""
+    terms = rating_model_fit(spark, base).filter(F.col("term").isNotNull())
+    up = (terms.orderBy(F.col("weight").desc(), F.col("term").asc()).limit(k)
+          .withColumn("direction", F.lit("raises")))
+    down = (terms.orderBy(F.col("weight").asc(), F.col("term").asc()).limit(k)
+            .withColumn("direction", F.lit("lowers")))
+    both = up.unionByName(down)
+    order = F.when(F.col("direction") == "raises", -F.col("weight")).otherwise(F.col("weight"))
+    ranked = both.withColumn("rank", F.row_number().over(
+        Window.partitionBy("direction").orderBy(order, F.col("term"))).cast("int"))
+    return ranked.select("direction", "rank", "term", "weight")
+
+
 def predict_rating(spark: SparkSession, base: str) -> DataFrame:
     fitted = in_sample_model(spark, base)
     tags = fitted.pairs.select("tag").distinct()

@@ -146,3 +146,13 @@ def test_formats(spark):
 
 def test_stop_list():
     assert len(ENGLISH_STOP_WORDS) == 318 and "the" in ENGLISH_STOP_WORDS
+
+
+def test_tag_term_report_orders_weights(spark, sf001):
+    report = mdl.tag_term_report(spark, sf001, 5).collect()
+    up = [r.weight for r in report if r.direction == "raises"]
+    down = [r.weight for r in report if r.direction == "lowers"]
+    assert len(up) == 5 and len(down) == 5
+    assert up == sorted(up, reverse=True) and down == sorted(down)
+    weights = [r.weight for r in mdl.rating_model_fit(spark, sf001).filter("term is not null").collect()]
+    assert up[0] == max(weights) and down[0] == min(weights)
