@@ -201,8 +201,12 @@ def upsert_facts(spark: SparkSession, wh: Warehouse, name: str, new_rows: DataFr
         if not clash.isEmpty():
             raise KeyConflictError(f"{name}: new rows repeat existing keys; nothing written")
     staged_new = _stage(spark, wh, new, f"{name}-new")
-    touched = staged_new.select("hour_date").distinct()
-    old = existing.join(touched, "hour_date", "left_semi")
+    # One value per calendar day of the new rows: a short list, so it becomes
+    # a partition filter and only those date folders are listed and read.
+    touched = [r["hour_date"] for r in staged_new.select("hour_date").distinct().collect()]
+    if not touched:
+        return
+    old = existing.filter(F.col("hour_date").isin(touched))
     match = ["hour_start"] if replace_hours else keys
     kept = old.join(staged_new.select(*match).distinct(), match, "left_anti")
     merged = _stage(spark, wh, kept.unionByName(staged_new.select(*kept.columns)), f"{name}-merged")
