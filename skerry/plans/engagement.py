@@ -9,6 +9,8 @@ single-aggregate plan the Spark job uses.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skerry.operators import engagement as eng
@@ -103,12 +105,29 @@ def daily_user_stats(spark: SparkSession, base: str) -> DataFrame:
     return eng.daily_user_stats(hourly_user_stats(spark, base))
 
 
+def hour_user_stats(spark: SparkSession, base: str, hour) -> DataFrame:
+    """The user facts of one hour. Reactions and posts are cut to the hour by a
+    range on ``created_at`` that reaches the Parquet scan; the whole post table
+    is only the author lookup for the hour's reactions."""
+    start = _hour_of(hour)
+    end = start + dt.timedelta(hours=1)
+    events, posts = tables.stored_events(spark, base), tables.stored_posts(spark, base)
+    return eng.hourly_user_stats(eng.filter_hour_range(events, start, end),
+                                 eng.filter_hour_range(posts, start, end), authors=posts)
+
+
+def _hour_of(value) -> dt.datetime:
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    return value.replace(minute=0, second=0, microsecond=0, tzinfo=None)
+
+
 def most_liked_users(spark: SparkSession, base: str, hour=REPORT_HOUR, k: int = TOP_K) -> DataFrame:
-    return eng.most_liked_users(hourly_user_stats(spark, base), hour, k)
+    return eng.most_liked_users(hour_user_stats(spark, base, hour), hour, k)
 
 
 def most_engaged_users(spark: SparkSession, base: str, hour=REPORT_HOUR, k: int = TOP_K) -> DataFrame:
-    return eng.most_engaged_users(hourly_user_stats(spark, base), hour, k)
+    return eng.most_engaged_users(hour_user_stats(spark, base, hour), hour, k)
 
 
 def hourly_leaderboards(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:

@@ -49,3 +49,9 @@ def test_samples_are_bounded_top_n(spark, sf001):
 def test_word_count_combines(spark, sf001):
     text = plan(words.word_count(spark, sf001))
     assert "partial_count" in text and "Generate" in text
+
+
+def test_single_hour_report_reads_only_its_hour(spark, sf001):
+    text = plan(engagement.most_liked_users(spark, sf001))
+    scans = [line for line in text.splitlines() if line.startswith("PushedFilters")]
+    assert sum("GreaterThanOrEqual(created_at" in line for line in scans) >= 2
