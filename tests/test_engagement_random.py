@@ -6,7 +6,10 @@ import collections
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from skerry.operators import engagement as eng
+from skerry.sources import tables
 
 
 def _generate(seed=5, n_events=3000):
@@ -69,3 +72,14 @@ def test_user_stats_and_boards_match_python(spark):
         engaged = sorted(rows, key=lambda x: (-x[6], x[1]))[:3]
         assert sorted(boards[(h, "most_liked")]) == [(i + 1, x[1]) for i, x in enumerate(liked)]
         assert sorted(boards[(h, "most_engaged")]) == [(i + 1, x[1]) for i, x in enumerate(engaged)]
+
+
+def test_hourly_invariants(spark, sf001):
+    events, posts = tables.stored_events(spark, sf001), tables.stored_posts(spark, sf001)
+    users = eng.hourly_user_stats(events, posts).groupBy("hour_start").agg(
+        F.sum("likes_given").alias("given"), F.sum("likes_received").alias("received"))
+    post_likes = eng.hourly_post_stats(events).groupBy("hour_start").agg(F.sum("likes_count").alias("likes"))
+    joined = users.join(post_likes, "hour_start", "left").fillna(0, ["likes"]).collect()
+    assert all(r.likes == r.given and r.received <= r.given for r in joined)
+    assert eng.hourly_user_stats(events.repartition(5), posts.repartition(3)).exceptAll(
+        eng.hourly_user_stats(events, posts)).count() == 0
