@@ -224,11 +224,26 @@ def full_refresh(spark: SparkSession, wh: Warehouse) -> DataFrame:
     staged_posts = _stage(spark, wh, post_new, "post_stats-full")
     staged_users = _stage(spark, wh, user_new, "user_stats-full")
     for name, staged in (("post_stats", staged_posts), ("user_stats", staged_users)):
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("hour_date").parquet(wh.path(name)))
+        _publish(spark, wh, name, staged)
     return wh.user_stats(spark)
 
 
+def _dates(df: DataFrame) -> set:
+    return {r["hour_date"] for r in df.select("hour_date").distinct().collect()}
+
+
+def _publish(spark: SparkSession, wh: Warehouse, name: str, staged: DataFrame) -> None:
+    """Replace fact table ``name`` by a staged table. When the new rows cover
+    every date the table holds (stored rows only grow), a dynamic overwrite
+    swaps the date folders in when the write commits, so a failed copy leaves
+    the old table whole; otherwise the table is rewritten as a whole."""
+    existing = read_if_exists(spark, wh.path(name))
+    covers = existing is None or _dates(existing) <= _dates(staged)
+    mode = "dynamic" if covers else "static"
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", mode)
+     .partitionBy("hour_date").parquet(wh.path(name)))
+
+
 def _truncate_hour(value) -> dt.datetime:
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
