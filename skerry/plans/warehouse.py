@@ -376,6 +376,14 @@ def backfill_hours_job(spark: SparkSession, base: str) -> DataFrame:
     return backfill_hours(spark, for_tables(spark, base))
 
 
+def leaderboard_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """Backfill the warehouse and read back the top-10 lists it stored for
+    every hour."""
+    wh = for_tables(spark, base)
+    backfill_hours(spark, wh)
+    return leaderboards(spark, wh).select(*eng.LEADERBOARD_COLUMNS)
+
+
 def ingest_and_refresh_job(spark: SparkSession, base: str) -> DataFrame:
     """Build the facts of the stored tables, ingest the topic, and refresh the
     hours it affects. Returns the user facts afterwards."""
@@ -386,6 +394,6 @@ def ingest_and_refresh_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 __all__ = ["Warehouse", "KeyConflictError", "store_batch", "upsert_facts", "full_refresh",
-           "incremental_update", "backfill_hours", "ingest_and_refresh", "refresh_hours",
+           "incremental_update", "backfill_hours", "ingest_and_refresh", "refresh_hours", "leaderboard_history_job",
            "affected_hours", "stored_reactions", "full_refresh_job", "backfill_hours_job",
            "ingest_and_refresh_job"]
