@@ -228,6 +228,14 @@ def most_engaged_users(stats: DataFrame, hour, k: int = 10) -> DataFrame:
     ).orderBy("rank")
 
 
+def most_liked_posts(post_stats: DataFrame, k: int = 10) -> DataFrame:
+    """Top k posts of every hour by likes, ties by reposts then post id."""
+    w = Window.partitionBy("hour_start").orderBy(F.col("likes_count").desc(), F.col("reposts_count").desc(),
+                                                 F.col("post_id").asc())
+    ranked = post_stats.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return ranked.select("hour_start", F.col("rank").cast("int"), "post_id", "likes_count", "reposts_count")
+
+
 LEADERBOARD_COLUMNS = ["hour_start", "board", "rank", "user_id", "likes_received",
                        "engagement_score", "likes_given", "reposts_made"]
 

@@ -134,6 +134,11 @@ def hourly_leaderboards(spark: SparkSession, base: str, k: int = TOP_K) -> DataF
     return eng.hourly_leaderboards(hourly_user_stats(spark, base), k)
 
 
+def most_liked_posts(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:
+    """The k most liked posts of every hour."""
+    return eng.most_liked_posts(hourly_post_stats(spark, base), k)
+
+
 # --- reference SQL ----------------------------------------------------------
 
 HOUR_BUCKET_SQL = """
@@ -290,3 +295,11 @@ SELECT CAST(hour_start AS DATE) AS day, user_id,
        CAST(sum(engagement_score) AS BIGINT) AS engagement_score
 FROM (""" + HOURLY_USER_STATS_SQL + """) GROUP BY 1, 2
 """
+
+MOST_LIKED_POSTS_SQL = """
+SELECT hour_start, CAST(rank AS INTEGER) AS rank, post_id, likes_count, reposts_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour_start
+                               ORDER BY likes_count DESC, reposts_count DESC, post_id ASC) AS rank
+  FROM (""" + HOURLY_POST_STATS_SQL + """))
+WHERE rank <= 10
+"""

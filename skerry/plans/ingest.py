@@ -76,6 +76,24 @@ def events_append(spark: SparkSession, base: str) -> DataFrame:
     return wh.events(spark)
 
 
+def arrival_delay(spark: SparkSession, base: str) -> DataFrame:
+    """Per broker day, how long accepted likes and reposts took from their
+    event time to the broker: count, share later than one hour, median and
+    99th percentile (approximate, fixed memory per day) and maximum, in
+    seconds. The late tail tells how far back a refresh has to reach."""
+    parsed = msg.parse_messages(_messages(spark, base), keep_raw=True)
+    reactions = msg.reactions(parsed.filter(F.col("reject_reason").isNull()))
+    broker = F.col("timestamp").cast("timestamp_ntz")
+    delay = (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))) / 1e6
+    rows = reactions.select(F.to_date(broker).alias("day"), delay.alias("delay"))
+    return rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("reactions"),
+        F.avg((F.col("delay") > 3600).cast("double")).alias("late_share"),
+        F.percentile_approx("delay", 0.5, 10000).alias("median_seconds"),
+        F.percentile_approx("delay", 0.99, 10000).alias("p99_seconds"),
+        F.max("delay").alias("max_seconds"))
+
+
 def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     """Rejected topic messages per broker day and reject reason: how healthy
     the producers are, and which rule rejects them."""

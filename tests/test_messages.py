@@ -169,3 +169,22 @@ def test_append_and_insert_jobs_store_the_batch(spark, sf001):
     inserted = msg.insert_posts(tables.stored_posts(spark, sf001), msg.announcements(parsed))
     assert spark_rows(ingest.posts_insert(spark, sf001)) == spark_rows(inserted)
     assert ingest.event_validate(spark, sf001).filter("reject_reason is null").count() == parsed.count()
+
+
+def test_arrival_delay_matches_python(spark, sf001):
+    table = pq.read_table(os.path.join(sf001, "feed_messages.parquet")).to_pylist()
+    per_day = {}
+    for r in table:
+        broker = r["timestamp"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        reason, fields = py_parse(r["value"], r["timestamp"].astimezone(dt.timezone.utc))
+        if reason is None and fields[0] in ("like", "repost"):
+            per_day.setdefault(broker.date(), []).append((broker - fields[3]).total_seconds())
+    got = {r.day: r for r in ingest.arrival_delay(spark, sf001).collect()}
+    assert set(got) == set(per_day)
+    for day, delays in per_day.items():
+        row = got[day]
+        assert row.reactions == len(delays)
+        assert abs(row.max_seconds - max(delays)) < 1e-6
+        assert abs(row.late_share - sum(d > 3600 for d in delays) / len(delays)) < 1e-9
+        ordered = sorted(delays)
+        assert ordered[0] <= row.median_seconds <= ordered[-1]
