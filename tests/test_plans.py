@@ -55,3 +55,7 @@ def test_single_hour_report_reads_only_its_hour(spark, sf001):
     text = plan(engagement.most_liked_users(spark, sf001))
     scans = [line for line in text.splitlines() if line.startswith("PushedFilters")]
     assert sum("GreaterThanOrEqual(created_at" in line for line in scans) >= 2
+
+
+def test_post_leaderboard_uses_group_limit(spark, sf001):
+    assert "WindowGroupLimit" in plan(engagement.most_liked_posts(spark, sf001))
