@@ -62,11 +62,11 @@ def stream_topic(spark: SparkSession, source: str | dict, max_per_trigger: int |
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    df = _envelope(reader.parquet(_as_glob(source)))
+    df = _envelope(reader.parquet(as_stream_path(source)))
     return df.repartition(min_partitions) if min_partitions else df
 
 
-def _as_glob(path: str) -> str:
+def as_stream_path(path: str) -> str:
     # The file stream source needs a directory or a glob; a one-element glob
     # over the last path component accepts a single dump file as well.
     if any(ch in path for ch in "*?[{"):
