@@ -19,8 +19,8 @@ in (partition, offset) order wins unless the id is already stored, so the
 result does not depend on the order batches arrived in.
 
 Fact tables are partitioned by the date of ``hour_start``. An upsert stages
-the merged rows of the touched dates, then overwrites only those dates
-(dynamic partition overwrite); other dates are not read or written. Parquet
+the new rows, then rewrites only the dates they touch (dynamic partition
+overwrite, swapped in at commit); other dates are not read or written. Parquet
 has no multi-table transactions: readers may briefly see one fact table
 updated before the other, and rerunning the same step repairs that.
 """
@@ -209,8 +209,10 @@ def upsert_facts(spark: SparkSession, wh: Warehouse, name: str, new_rows: DataFr
     old = existing.filter(F.col("hour_date").isin(touched))
     match = ["hour_start"] if replace_hours else keys
     kept = old.join(staged_new.select(*match).distinct(), match, "left_anti")
-    merged = _stage(spark, wh, kept.unionByName(staged_new.select(*kept.columns)), f"{name}-merged")
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    merged = kept.unionByName(staged_new.select(*kept.columns))
+    # A dynamic overwrite writes the merged dates aside and swaps them in when
+    # the job commits, after every task has read the old rows it keeps.
+    (_by_date(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("hour_date").parquet(path))
 
 
