@@ -197,6 +197,19 @@ def daily_user_stats(hourly: DataFrame) -> DataFrame:
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in measures]))
 
 
+def daily_retention(active: DataFrame) -> DataFrame:
+    """Per day: users active that day, how many of them are active the next
+    day, and that share. ``active`` holds (hour_start, user_id) pairs; the last
+    day has no next day yet, so its share is null."""
+    days = active.select(F.to_date("hour_start").alias("day"), "user_id").distinct()
+    nxt = days.select(F.date_sub("day", 1).alias("day"), "user_id", F.lit(1).alias("_back"))
+    last_day = days.agg(F.max("day").alias("d")).first()["d"]
+    counts = (days.join(nxt, ["day", "user_id"], "left").groupBy("day")
+              .agg(F.count(F.lit(1)).alias("active_users"), F.count("_back").alias("returning_users")))
+    share = F.when(F.col("day") < F.lit(last_day), F.col("returning_users") / F.col("active_users"))
+    return counts.select("day", "active_users", "returning_users", share.alias("retention"))
+
+
 def restrict_to_hours(df: DataFrame, hours: DataFrame) -> DataFrame:
     """Rows whose ``created_at`` falls in one of the listed ``hour_start`` hours."""
     h = hours.select(F.col("hour_start").alias("_h")).distinct()

@@ -134,6 +134,11 @@ def hourly_leaderboards(spark: SparkSession, base: str, k: int = TOP_K) -> DataF
     return eng.hourly_leaderboards(hourly_user_stats(spark, base), k)
 
 
+def daily_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each day's active users who are active again the next day."""
+    return eng.daily_retention(hourly_active_users(spark, base))
+
+
 def most_liked_posts(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:
     """The k most liked posts of every hour."""
     return eng.most_liked_posts(hourly_post_stats(spark, base), k)
@@ -303,3 +308,14 @@ SELECT hour_start, CAST(rank AS INTEGER) AS rank, post_id, likes_count, reposts_
   FROM (""" + HOURLY_POST_STATS_SQL + """))
 WHERE rank <= 10
 """
+
+DAILY_RETENTION_SQL = "WITH " + _ACTIVE_USERS_CTE + """,
+days AS (SELECT DISTINCT CAST(h AS DATE) AS day, user_id FROM users),
+counts AS (
+  SELECT d.day, CAST(count(*) AS BIGINT) AS active_users, CAST(count(n.user_id) AS BIGINT) AS returning_users
+  FROM days d LEFT JOIN days n ON n.user_id = d.user_id AND n.day = d.day + INTERVAL 1 DAY
+  GROUP BY d.day)
+SELECT day, active_users, returning_users,
+       CASE WHEN day < (SELECT max(day) FROM days) THEN returning_users / active_users END AS retention
+FROM counts
+"""
