@@ -150,30 +150,32 @@ def shared_prefix_shingles(groups: DataFrame, bits: int) -> DataFrame:
 
 
 def crossing_pairs(shared: DataFrame, bits: int) -> DataFrame:
-    """``a, b, shared``: all pairs of groups from different components that share a
-    prefix shingle and whose sizes allow a link, with the number of shared ones."""
+    """``a, b, n_a, n_b, shared``: all pairs of groups from different components that
+    share a prefix shingle and whose sizes allow a link, with the number of shared ones."""
     def pairs(table: pa.Table) -> pa.Table:
         token, ids, size, root = (table.column(c).to_numpy() for c in ("token", "id", "n", "root"))
         order = np.lexsort((size, token))
         token, ids, size, root = token[order], ids[order], size[order], root[order]
         ends = np.searchsorted(token, token, side="right")
-        found, held = [np.empty((0, 3), np.int64)], 0
+        found, held = [np.empty((0, 5), np.int64)], 0
         for i in range(len(ids)):
             # Larger groups of the same shingle, up to the greatest size that can link.
             stop = i + 1 + int(np.searchsorted(size[i + 1:ends[i]], size[i] * 100 // PERCENT, side="right"))
             other = np.flatnonzero(root[i + 1:stop] != root[i]) + i + 1
             if len(other):
-                a, b = np.minimum(ids[i], ids[other]), np.maximum(ids[i], ids[other])
-                found.append(np.stack([a, b, np.ones(len(other), np.int64)], axis=1))
+                swap = ids[other] < ids[i]
+                a, b = np.where(swap, ids[other], ids[i]), np.where(swap, ids[i], ids[other])
+                n_a, n_b = np.where(swap, size[other], size[i]), np.where(swap, size[i], size[other])
+                found.append(np.column_stack([a, b, n_a, n_b, np.ones(len(other), np.int64)]))
                 held += len(other)
                 if held > 2_000_000:
                     found, held = [merge_counts(found)], 0
         rows = merge_counts(found)
-        return pa.table({"a": rows[:, 0], "b": rows[:, 1], "shared": rows[:, 2]})
+        return pa.table(dict(zip(("a", "b", "n_a", "n_b", "shared"), rows.T)))
 
     ranged = shared.withColumn("range", F.shiftrightunsigned("token", 64 - bits))
-    return (ranged.groupBy("range").applyInArrow(pairs, "a long, b long, shared long")
-            .groupBy("a", "b").agg(F.sum("shared").alias("shared")))
+    return (ranged.groupBy("range").applyInArrow(pairs, "a long, b long, n_a long, n_b long, shared long")
+            .groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared")))
 
 
 def merge_counts(parts: list[np.ndarray]) -> np.ndarray:
@@ -182,7 +184,7 @@ def merge_counts(parts: list[np.ndarray]) -> np.ndarray:
         return rows
     rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
     first = np.flatnonzero(np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1)))
-    return np.column_stack([rows[first, :2], np.add.reduceat(rows[:, 2], first)])
+    return np.column_stack([rows[first, :-1], np.add.reduceat(rows[:, -1], first)])
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -232,11 +234,8 @@ def near_duplicates(spark: SparkSession, df: DataFrame) -> DataFrame:
     pairs = crossing_pairs(rooted.join(mixed, "token", "left_semi"), bits)
     # Shingles of the prefix that ends first and that the other lacks are missing from
     # the whole other set, so a link needs a good part of the prefixes in common.
-    size = shared.select("id", "n").distinct()
-    sized = (pairs.join(size.select(F.col("id").alias("a"), F.col("n").alias("n_a")), "a")
-             .join(size.select(F.col("id").alias("b"), F.col("n").alias("n_b")), "b"))
     rest = lambda n: F.ceil(F.col(n) * PERCENT / 100) - 1
-    possible = sized.where((F.greatest(rest("n_a"), rest("n_b")) + F.col("shared")) * (100 + PERCENT)
+    possible = pairs.where((F.greatest(rest("n_a"), rest("n_b")) + F.col("shared")) * (100 + PERCENT)
                            >= PERCENT * (F.col("n_a") + F.col("n_b")))
     more = store(spark, verified(possible.select("a", "b"), near), "links")
     final = connected_components(spark, links.unionByName(more))
