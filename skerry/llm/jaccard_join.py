@@ -118,73 +118,90 @@ def prefixes(df: DataFrame) -> DataFrame:
 
 
 def shared_prefix_shingles(groups: DataFrame, bits: int) -> DataFrame:
-    """``token, id, n, pivot``: each prefix shingle that several groups share, with its
-    groups and the smallest of their ids."""
+    """``token, id, n, at, pivot``: each prefix shingle that several groups share, with
+    its groups, its place in their prefixes and the group where that place comes first.
+    This pivot has the fewest shingles of its own and so is most like the others."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw = batch.column("prefix").to_pylist()
             tokens = np.frombuffer(b"".join(raw), "<u8")
             times = np.array([len(r) // 8 for r in raw], np.int64)
             rows = np.repeat(np.arange(len(raw)), times)
+            places = np.arange(len(rows)) - np.repeat(np.cumsum(times) - times, times)
             order = np.argsort(tokens, kind="stable")
-            tokens, rows = tokens[order], rows[order]
+            tokens, rows, places = tokens[order], rows[order], places[order]
             ids, sizes = batch.column("id").to_numpy()[rows], batch.column("n").to_numpy()[rows]
             found, begin, end = by_range(tokens, bits)
             cuts = list(zip(begin.tolist(), end.tolist()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found), *(pa.array([c[a:b].tobytes() for a, b in cuts], pa.binary())
-                                    for c in (tokens, ids.astype("<i8"), sizes.astype("<i4")))],
-                ["range", "tokens", "ids", "sizes"])
+                                    for c in (tokens, ids.astype("<i8"), sizes.astype("<i4"), places.astype("<i4")))],
+                ["range", "tokens", "ids", "sizes", "places"])
 
     def share(table: pa.Table) -> pa.Table:
-        tokens, ids, sizes = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
-                              for c, kind in (("tokens", "<u8"), ("ids", "<i8"), ("sizes", "<i4")))
-        order = np.lexsort((ids, tokens))
-        tokens, ids, sizes = tokens[order], ids[order], sizes[order]
+        kinds = {"tokens": "<u8", "ids": "<i8", "sizes": "<i4", "places": "<i4"}
+        tokens, ids, sizes, places = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in kinds.items())
+        order = np.lexsort((ids, places, tokens))
+        tokens, ids, sizes, places = tokens[order], ids[order], sizes[order], places[order]
         _, begin, times = np.unique(tokens, return_index=True, return_counts=True)
         pivot, many = np.repeat(ids[begin], times), np.repeat(times > 1, times)
-        return pa.table({"token": tokens[many].view(np.int64), "id": ids[many], "n": sizes[many].astype(np.int64), "pivot": pivot[many]})
+        return pa.table({"token": tokens[many].view(np.int64), "id": ids[many], "n": sizes[many].astype(np.int64),
+                         "at": places[many].astype(np.int64), "pivot": pivot[many]})
 
-    packed = groups.select("id", "n", "prefix").mapInArrow(pack, "range long, tokens binary, ids binary, sizes binary")
-    return packed.groupBy("range").applyInArrow(share, "token long, id long, n long, pivot long")
+    packed = groups.select("id", "n", "prefix").mapInArrow(pack, "range long, tokens binary, ids binary, sizes binary, places binary")
+    return packed.groupBy("range").applyInArrow(share, "token long, id long, n long, at long, pivot long")
+
+
+def least_overlap(n_a, n_b):
+    """Shingles that two sets of these sizes must have in common to link."""
+    return -(-PERCENT * (n_a + n_b) // (100 + PERCENT))
 
 
 def crossing_pairs(shared: DataFrame, bits: int) -> DataFrame:
-    """``a, b, n_a, n_b, shared``: all pairs of groups from different components that
-    share a prefix shingle and whose sizes allow a link, with the number of shared ones."""
+    """``a, b``: the pairs of groups from different components that may link.
+
+    Before the first shingle that two prefixes share, neither set has any of the other.
+    So that shingle must come early enough in both to leave room for the overlap."""
     def pairs(table: pa.Table) -> pa.Table:
-        token, ids, size, root = (table.column(c).to_numpy() for c in ("token", "id", "n", "root"))
+        token, ids, size, at, root = (table.column(c).to_numpy() for c in ("token", "id", "n", "at", "root"))
         order = np.lexsort((size, token))
-        token, ids, size, root = token[order], ids[order], size[order], root[order]
+        token, ids, size, at, root = token[order], ids[order], size[order], at[order], root[order]
         ends = np.searchsorted(token, token, side="right")
-        found, held = [np.empty((0, 5), np.int64)], 0
+        found, held = [np.empty((0, 2), np.int64)], 0
         for i in range(len(ids)):
             # Larger groups of the same shingle, up to the greatest size that can link.
             stop = i + 1 + int(np.searchsorted(size[i + 1:ends[i]], size[i] * 100 // PERCENT, side="right"))
-            other = np.flatnonzero(root[i + 1:stop] != root[i]) + i + 1
+            rest = slice(i + 1, stop)
+            need = least_overlap(size[i], size[rest])
+            other = ids[rest][(root[rest] != root[i]) & (size[i] - at[i] >= need) & (size[rest] - at[rest] >= need)]
             if len(other):
-                swap = ids[other] < ids[i]
-                a, b = np.where(swap, ids[other], ids[i]), np.where(swap, ids[i], ids[other])
-                n_a, n_b = np.where(swap, size[other], size[i]), np.where(swap, size[i], size[other])
-                found.append(np.column_stack([a, b, n_a, n_b, np.ones(len(other), np.int64)]))
+                found.append(np.column_stack([np.minimum(other, ids[i]), np.maximum(other, ids[i])]))
                 held += len(other)
                 if held > 2_000_000:
-                    found, held = [merge_counts(found)], 0
-        rows = merge_counts(found)
-        return pa.table(dict(zip(("a", "b", "n_a", "n_b", "shared"), rows.T)))
+                    found, held = [np.unique(np.concatenate(found), axis=0)], 0
+        rows = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": rows[:, 0], "b": rows[:, 1]})
 
     ranged = shared.withColumn("range", F.shiftrightunsigned("token", 64 - bits))
-    return (ranged.groupBy("range").applyInArrow(pairs, "a long, b long, n_a long, n_b long, shared long")
-            .groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared")))
+    return ranged.groupBy("range").applyInArrow(pairs, "a long, b long").distinct()
+
 
+def with_common_prefixes(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose prefixes have enough in common.
+
+    What one set has in the prefix that ends first and the other prefix lacks, the other
+    set lacks too; this bounds the overlap of the sets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_a, n_b = batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()
+            common = np.array([len(np.intersect1d(np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8"), assume_unique=True))
+                               for x, y in zip(batch.column("p_a").to_pylist(), batch.column("p_b").to_pylist())], np.int64)
+            larger = np.maximum(n_a, n_b)
+            possible = larger - prefix_length(larger) + common >= least_overlap(n_a, n_b)
+            yield batch.select(["a", "b"]).filter(pa.array(possible))
 
-def merge_counts(parts: list[np.ndarray]) -> np.ndarray:
-    rows = np.concatenate(parts)
-    if not len(rows):
-        return rows
-    rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
-    first = np.flatnonzero(np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1)))
-    return np.column_stack([rows[first, :-1], np.add.reduceat(rows[:, -1], first)])
+    left, right = (groups.select(F.col("id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("prefix").alias(f"p_{s}")) for s in "ab")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "p_a", "p_b").mapInArrow(run, "a long, b long")
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -224,20 +241,15 @@ def near_duplicates(spark: SparkSession, df: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.first("prefix").alias("prefix"))
     shared = store(spark, shared_prefix_shingles(groups.withColumnRenamed("n_shingles", "n"), bits), "shared-shingles")
     near = store(spark, with_ids(df, shared.select(F.col("id").alias("doc_id")).distinct()), "near-texts")
-    # One partner for each group: the first group of most of its shingles' lists.
+    # One partner for each group: the pivot of most of its shingles' lists.
     partners = (shared.where("id <> pivot").groupBy("id", "pivot").count().groupBy("id")
                 .agg(F.max_by("pivot", F.struct("count", -F.col("pivot"))).alias("a")).select("a", F.col("id").alias("b")))
     links = store(spark, verified(partners, near), "links")
     roots = connected_components(spark, links)
-    rooted = shared.join(roots, "id", "left").select("token", "id", "n", F.coalesce("root", "id").alias("root"))
+    rooted = shared.join(roots, "id", "left").select("token", "id", "n", "at", F.coalesce("root", "id").alias("root"))
     mixed = rooted.groupBy("token").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("token")
     pairs = crossing_pairs(rooted.join(mixed, "token", "left_semi"), bits)
-    # Shingles of the prefix that ends first and that the other lacks are missing from
-    # the whole other set, so a link needs a good part of the prefixes in common.
-    rest = lambda n: F.ceil(F.col(n) * PERCENT / 100) - 1
-    possible = pairs.where((F.greatest(rest("n_a"), rest("n_b")) + F.col("shared")) * (100 + PERCENT)
-                           >= PERCENT * (F.col("n_a") + F.col("n_b")))
-    more = store(spark, verified(possible.select("a", "b"), near), "links")
+    more = store(spark, verified(with_common_prefixes(pairs, groups), near), "links")
     final = connected_components(spark, links.unionByName(more))
     named = groups.select(*same, "id").join(final, "id", "left").select(*same, F.coalesce("root", "id").alias("root"))
     return (sets.select("doc_id", *same).join(named, same, "left")
