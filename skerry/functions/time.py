@@ -80,7 +80,8 @@ def iso_time_from_parts(parts: str | Column) -> Column:
            .when(txt(8) == "-", local + offset)
            .otherwise(local))
     fields_ok = (num(4) < 24) & (num(5) < 60) & (num(6) < 60) & (num(9) < 24) & (num(10) < 60)
-    return F.when(p.isNotNull() & fields_ok, utc)
+    # Years start at 1, also after the offset is applied.
+    return F.when(p.isNotNull() & fields_ok & (num(1) >= 1) & (F.year(utc) >= 1), utc)
 
 
 def parse_iso_time(text: str | Column) -> Column:

@@ -41,9 +41,21 @@ def decode_messages(msgs: DataFrame) -> DataFrame:
                        utf8_flag(F.col("value")).alias("valid_utf8"))
 
 
-def _json_field(v: Column, name: str) -> Column:
-    # A JSON string gives its value; a number or boolean gives its JSON text.
-    return F.try_variant_get(v, f"$.{name}", "string")
+# The fields that are read from a message. A JSON string gives its value; any other
+# value gives its JSON text.
+FIELDS = "struct<event_type:string,user_id:string,post_id:string,timestamp:string>"
+END = "~end"
+
+
+def json_object(text: Column) -> Column:
+    """The fields of a text that is exactly one JSON object, else null.
+
+    The text is read as the first of two array elements, with a known one behind it:
+    anything after the object, or a second one, moves or breaks that element. Of a
+    repeated key the last value counts."""
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"event_type":"{END}"}}]')), f"array<{FIELDS}>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when((F.size(pair) == 2) & (F.get(pair, 1)["event_type"] == END), F.get(pair, 0))
 
 
 def parse_messages(msgs: DataFrame, keep_raw: bool = False, metrics_name: str | None = None) -> DataFrame:
@@ -63,17 +75,17 @@ def parse_messages(msgs: DataFrame, keep_raw: bool = False, metrics_name: str |
     staged = msgs.select(*ENVELOPE, "timestamp", text.alias("_text"),
                          *([F.col("timestamp").alias("_timestamp"), F.col("key").alias("_key"),
                             F.col("value").alias("_value")] if keep_raw else []))
-    staged = staged.withColumn("_v", F.try_parse_json("_text"))
-    object_shape = (F.col("_text").rlike(r"^[ \t\n\r]*\{") & F.col("_text").rlike(r"\}[ \t\n\r]*\z"))
-    malformed = F.col("_text").isNull() | F.col("_v").isNull() | ~object_shape
+    shaped = F.col("_text").rlike(r"^[ \t\n\r]*\{") & F.col("_text").rlike(r"\}[ \t\n\r]*\z")
+    staged = staged.withColumn("_v", F.when(shaped, json_object(F.col("_text"))))
+    malformed = F.col("_v").isNull()
     v = F.col("_v")
     fields = staged.select(
         *ENVELOPE, "timestamp", *raw,
         malformed.alias("_malformed"),
-        _json_field(v, "event_type").alias("event_type"),
-        _json_field(v, "user_id").alias("user_id"),
-        _json_field(v, "post_id").alias("post_id"),
-        _json_field(v, "timestamp").alias("_ts_text"))
+        v["event_type"].alias("event_type"),
+        v["user_id"].alias("user_id"),
+        v["post_id"].alias("post_id"),
+        v["timestamp"].alias("_ts_text"))
     # Each stage is its own projection; the optimizer keeps them apart rather
     # than repeat the JSON parse and the time parse in every later use.
     timed = fields.withColumn("_ts_parts", iso_time_parts(F.col("_ts_text")))

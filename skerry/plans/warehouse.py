@@ -118,7 +118,7 @@ class Warehouse:
 
     def facts(self, spark: SparkSession, name: str) -> DataFrame | None:
         df = read_if_exists(spark, self.path(name))
-        return None if df is None else df.drop("hour_date")
+        return None if df is None else df.filter(F.col("hour_start").isNotNull()).drop("hour_date")
 
     def post_stats(self, spark: SparkSession) -> DataFrame:
         df = self.facts(spark, "post_stats")
@@ -181,18 +181,29 @@ def _stage(spark: SparkSession, wh: Warehouse, df: DataFrame, name: str, partiti
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _emptied(spark: SparkSession, like: DataFrame, dates: set) -> DataFrame:
+    """A row for each of these dates with nothing but the date. A dynamic overwrite
+    leaves a date without rows as it was; this row makes it replace the date. Readers
+    of the fact tables skip it."""
+    days = spark.createDataFrame([(d,) for d in sorted(dates)], "hour_date date")
+    return days.select(*[F.col(f.name) if f.name == "hour_date" else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in like.schema])
+
+
 def upsert_facts(spark: SparkSession, wh: Warehouse, name: str, new_rows: DataFrame, keys: list[str],
-                 replace_hours: bool = False, strict: bool = False) -> None:
+                 refreshed: DataFrame | None = None, strict: bool = False) -> None:
     """Merge new fact rows into fact table ``name``.
 
     Default: rows with a new row's key are replaced (counts replaced, never
-    summed); other rows stay. ``replace_hours``: every existing row of an hour
-    that has new rows is dropped first. ``strict``: refuse the write, leaving
+    summed); other rows stay. ``refreshed`` (``hour_start``): every existing row of
+    these hours is dropped first, also where an hour has no new rows. ``strict``: refuse the write, leaving
     the table unchanged, when any new key already exists. Only the dates the
-    new rows touch are read and rewritten."""
+    new rows or refreshed hours touch are read and rewritten."""
     path = wh.path(name)
     new = new_rows.withColumn("hour_date", F.to_date("hour_start"))
     existing = read_if_exists(spark, path)
+    if existing is not None:
+        existing = existing.filter(F.col("hour_start").isNotNull())
     if existing is None:
         _by_date(new).write.mode("overwrite").partitionBy("hour_date").parquet(path)
         return
@@ -201,15 +212,18 @@ def upsert_facts(spark: SparkSession, wh: Warehouse, name: str, new_rows: DataFr
         if not clash.isEmpty():
             raise KeyConflictError(f"{name}: new rows repeat existing keys; nothing written")
     staged_new = _stage(spark, wh, new, f"{name}-new")
-    # One value per calendar day of the new rows: a short list, so it becomes
-    # a partition filter and only those date folders are listed and read.
-    touched = [r["hour_date"] for r in staged_new.select("hour_date").distinct().collect()]
-    if not touched:
+    # One value per calendar day: a short list, so it becomes a partition filter and
+    # only those date folders are listed and read.
+    filled = _dates(staged_new)
+    cleared = set() if refreshed is None else _dates(refreshed.select(F.to_date("hour_start").alias("hour_date")))
+    if not filled | cleared:
         return
-    old = existing.filter(F.col("hour_date").isin(touched))
-    match = ["hour_start"] if replace_hours else keys
-    kept = old.join(staged_new.select(*match).distinct(), match, "left_anti")
+    old = existing.filter(F.col("hour_date").isin(sorted(filled | cleared)))
+    match, gone = (keys, staged_new) if refreshed is None else (["hour_start"], refreshed)
+    kept = old.join(gone.select(*match).distinct(), match, "left_anti")
     merged = kept.unionByName(staged_new.select(*kept.columns))
+    if cleared - filled:
+        merged = merged.unionByName(_emptied(spark, merged, cleared - filled))
     # A dynamic overwrite writes the merged dates aside and swaps them in when
     # the job commits, after every task has read the old rows it keeps.
     (_by_date(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -235,14 +249,14 @@ def _dates(df: DataFrame) -> set:
 
 
 def _publish(spark: SparkSession, wh: Warehouse, name: str, staged: DataFrame) -> None:
-    """Replace fact table ``name`` by a staged table. When the new rows cover
-    every date the table holds (stored rows only grow), a dynamic overwrite
-    swaps the date folders in when the write commits, so a failed copy leaves
-    the old table whole; otherwise the table is rewritten as a whole."""
+    """Replace fact table ``name`` by a staged table. A dynamic overwrite swaps the date
+    folders in when the write commits, so a failed copy leaves the old table whole.
+    Dates that the new table lacks are emptied by the same commit."""
     existing = read_if_exists(spark, wh.path(name))
-    covers = existing is None or _dates(existing) <= _dates(staged)
-    mode = "dynamic" if covers else "static"
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    vanished = set() if existing is None else _dates(existing) - _dates(staged)
+    if vanished:
+        staged = staged.unionByName(_emptied(spark, staged, vanished))
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("hour_date").parquet(wh.path(name)))
 
 
@@ -266,9 +280,9 @@ def incremental_update(spark: SparkSession, wh: Warehouse, last_hour=None) -> Da
     end = start + dt.timedelta(hours=1)
     ev = events.filter(in_range("created_at", start, end))
     po = posts.filter(in_range("created_at", start, end))
-    upsert_facts(spark, wh, "post_stats", eng.hourly_post_stats(ev), POST_KEYS, replace_hours=True)
-    upsert_facts(spark, wh, "user_stats", eng.hourly_user_stats(ev, po, authors=posts), USER_KEYS,
-                 replace_hours=True)
+    hour = spark.createDataFrame([(start,)], "hour_start timestamp_ntz")
+    upsert_facts(spark, wh, "post_stats", eng.hourly_post_stats(ev), POST_KEYS, refreshed=hour)
+    upsert_facts(spark, wh, "user_stats", eng.hourly_user_stats(ev, po, authors=posts), USER_KEYS, refreshed=hour)
     return wh.user_stats(spark)
 
 
@@ -295,9 +309,8 @@ def affected_hours(spark: SparkSession, wh: Warehouse, batch_id: str) -> DataFra
     after), and the hours of every stored reaction on those posts, whose
     author is now known.
 
-    The last set comes from the post fact table, which holds one row per post
-    and hour with reactions, instead of a scan of every stored reaction; the
-    batch's own reactions are covered by the first set."""
+    The last set is read from the stored reactions themselves: a post fact table
+    may have been built in part and then lacks hours."""
     new_events = wh.appended_events(spark)
     hours = []
     if new_events is not None:
@@ -311,12 +324,8 @@ def affected_hours(spark: SparkSession, wh: Warehouse, batch_id: str) -> DataFra
         changed = before.exceptAll(after).unionByName(after.exceptAll(before))
         hours.append(changed.select(hour_start("created_at").alias("hour_start")))
         changed_ids = changed.select("post_id").distinct()
-        post_facts = wh.facts(spark, "post_stats")
-        if post_facts is not None:
-            hours.append(post_facts.join(changed_ids, "post_id", "left_semi").select("hour_start"))
-        else:
-            hours.append(wh.events(spark).join(changed_ids, "post_id", "left_semi")
-                         .select(hour_start("created_at").alias("hour_start")))
+        hours.append(wh.events(spark).join(changed_ids, "post_id", "left_semi")
+                     .select(hour_start("created_at").alias("hour_start")))
     if not hours:
         return spark.createDataFrame([], "hour_start timestamp_ntz")
     out = hours[0]
@@ -339,9 +348,8 @@ def refresh_hours(spark: SparkSession, wh: Warehouse, hours: DataFrame) -> None:
     events, posts = wh.events(spark), wh.posts(spark)
     ev = eng.restrict_to_hours(events.filter(in_range("created_at", lo, hi)), hours)
     po = eng.restrict_to_hours(posts.filter(in_range("created_at", lo, hi)), hours)
-    upsert_facts(spark, wh, "post_stats", eng.hourly_post_stats(ev), POST_KEYS, replace_hours=True)
-    upsert_facts(spark, wh, "user_stats", eng.hourly_user_stats(ev, po, authors=posts), USER_KEYS,
-                 replace_hours=True)
+    upsert_facts(spark, wh, "post_stats", eng.hourly_post_stats(ev), POST_KEYS, refreshed=hours)
+    upsert_facts(spark, wh, "user_stats", eng.hourly_user_stats(ev, po, authors=posts), USER_KEYS, refreshed=hours)
 
 
 def ingest_and_refresh(spark: SparkSession, wh: Warehouse, messages: DataFrame,

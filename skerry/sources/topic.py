@@ -54,7 +54,7 @@ def stream_topic(spark: SparkSession, source: str | dict, max_per_trigger: int |
     few large files)."""
     prepare(spark)
     if isinstance(source, dict):
-        opts = {"startingOffsets": "earliest", "failOnDataLoss": "false",
+        opts = {"startingOffsets": "earliest",
                 "minPartitions": str(min_partitions or spark.sparkContext.defaultParallelism), **source}
         if max_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(max_per_trigger)

@@ -8,7 +8,9 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from skerry.functions.time import parse_iso_time
 from skerry.operators import messages as msg
 from skerry.plans import ingest
 
@@ -188,3 +190,12 @@ def test_arrival_delay_matches_python(spark, sf001):
         assert abs(row.late_share - sum(d > 3600 for d in delays) / len(delays)) < 1e-9
         ordered = sorted(delays)
         assert ordered[0] <= row.median_seconds <= ordered[-1]
+
+
+def test_exactly_one_json_object(spark):
+    accepted = {'{"event_type":"a","event_type":"b"}': "b", '{"event_type":1.0}': "1.0", ' {"event_type":true} ': "true"}
+    refused = ['{"event_type":"a"} {"x":1}', '{"event_type":"a"} junk}', '{"event_type":"a"},{"x":1}', "[1]", "null", "",
+               '{"event_type":"a"}}]}', "{'event_type':'a'}", '{"event_type":"a",}']
+    rows = spark.createDataFrame([(t,) for t in [*accepted, *refused]], "t string").select("t", msg.json_object(F.col("t")).alias("v")).collect()
+    assert {r.t: r.v and r.v.event_type for r in rows} == accepted | dict.fromkeys(refused)
+    assert spark.range(1).select(parse_iso_time(F.lit("0000-01-01")).isNull(), parse_iso_time(F.lit("0001-01-01T00:30:00+01:00")).isNull()).first() == (True, True)

@@ -136,12 +136,13 @@ def sf01(data_root):
 
 
 def test_formats(spark):
-    df = spark.createDataFrame([(3.0,), (3.5,), (2.811355,), (None,), (70882951.455,)], "x double")
+    df = spark.createDataFrame([(3.0,), (3.5,), (2.811355,), (None,), (70882951.455,), (2.675,), (0.125,)], "x double")
     got = df.select(fmt.short_decimal_text(F.col("x"), 5).alias("s"), fmt.fixed_decimal_text(F.col("x"), 4).alias("f"),
                     fmt.rounded_integer_text(F.col("x")).alias("i")).collect()
-    assert [r.s for r in got] == ["3.0", "3.5", "2.81136", "null", "70882951.455"]
-    assert [r.f for r in got] == ["3.0000", "3.5000", "2.8114", "null", "70882951.4550"]
-    assert [r.i for r in got] == ["3", "4", "3", "null", "70882951"]
+    assert [r.s for r in got] == ["3.0", "3.5", "2.81135", "null", "70882951.455", "2.675", "0.125"]
+    assert df.select(fmt.fixed_decimal_text(F.col("x"), 2).alias("t")).collect()[-2:] == [("2.67",), ("0.12",)]
+    assert [r.f for r in got] == ["3.0000", "3.5000", "2.8114", "null", "70882951.4550", "2.6750", "0.1250"]
+    assert [r.i for r in got] == ["3", "4", "3", "null", "70882951", "3", "0"]
 
 
 def test_stop_list():

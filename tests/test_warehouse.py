@@ -112,3 +112,26 @@ def test_two_ingest_batches_equal_recompute(spark, sf001):
     merged_posts = msg.insert_posts(tables.stored_posts(spark, sf001), msg.announcements(parsed))
     assert got == spark_rows(eng.hourly_user_stats(merged_events, merged_posts))
     assert spark_rows(wh.post_stats(spark)) == spark_rows(eng.hourly_post_stats(merged_events))
+
+
+def test_refreshed_hours_without_rows_are_cleared(spark, tmp_path):
+    wh = whm.Warehouse(str(tmp_path / "wh"), None, None)
+    h1, h2, d2 = (dt.datetime(2025, 1, 1, 10), dt.datetime(2025, 1, 1, 12), dt.datetime(2025, 1, 2, 9))
+    whm.upsert_facts(spark, wh, "post_stats", _stats_frame(spark, [(h1, "p", 1, 0), (h2, "q", 2, 0), (d2, "p", 5, 5)]), whm.POST_KEYS)
+    # Post p moved from h1 and d2 to h2; d2 was all of its date.
+    hours = spark.createDataFrame([(h1,), (h2,), (d2,)], "hour_start timestamp_ntz")
+    whm.upsert_facts(spark, wh, "post_stats", _stats_frame(spark, [(h2, "p", 6, 5)]), whm.POST_KEYS, refreshed=hours)
+    assert [tuple(r) for r in wh.post_stats(spark).collect()] == [(h2, "p", 6, 5)]
+
+
+def test_a_failed_publish_leaves_the_old_table(spark, tmp_path):
+    wh = whm.Warehouse(str(tmp_path / "wh"), None, None)
+    h1, d2 = dt.datetime(2025, 1, 1, 10), dt.datetime(2025, 1, 2, 9)
+    whm.upsert_facts(spark, wh, "post_stats", _stats_frame(spark, [(h1, "p", 1, 0), (d2, "p", 5, 5)]), whm.POST_KEYS)
+    new = _stats_frame(spark, [(d2, "p", 6, 6)]).withColumn("hour_date", F.to_date("hour_start"))
+    broken = new.withColumn("likes_count", F.raise_error(F.lit("lost")).cast("bigint"))
+    with pytest.raises(Exception, match="lost"):
+        whm._publish(spark, wh, "post_stats", broken)
+    assert wh.post_stats(spark).count() == 2
+    whm._publish(spark, wh, "post_stats", new)
+    assert [tuple(r) for r in wh.post_stats(spark).collect()] == [(d2, "p", 6, 6)]
