@@ -45,9 +45,9 @@ def digits_of(value: Column) -> Column:
 
 def passes_luhn(value: Column) -> Column:
     """Whether the digits, every second from the right doubled, sum to a multiple of ten."""
-    ordered = F.split(F.reverse(digits_of(value)), "")
-    doubled = F.transform(ordered, lambda d, i: F.when(i % 2 == 0, d.cast("int")).otherwise(
-        d.cast("int") * 2 - F.when(d.cast("int") > 4, 9).otherwise(0)))
+    # Values without digits give an empty string here, which counts as nothing.
+    ordered = F.transform(F.split(F.reverse(digits_of(value)), ""), lambda d: d.try_cast("int"))
+    doubled = F.transform(ordered, lambda d, i: F.when(i % 2 == 0, d).otherwise(d * 2 - F.when(d > 4, 9).otherwise(0)))
     return F.aggregate(doubled, F.lit(0), lambda total, d: total + F.coalesce(d, F.lit(0))) % 10 == 0
 
 

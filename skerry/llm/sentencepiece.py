@@ -115,13 +115,10 @@ class PrefixTableBpe:
 
     def decode(self, ids: list[int]) -> str:
         first = next((i for i in ids if i not in self.control), None)
-        raw = b"".join(map(self.surface.__getitem__, ids))
-        try:
-            text = raw.decode()
-        except UnicodeDecodeError:
-            # A control id ends a character as well as a run of bytes.
-            runs = [list(run) for control, run in groupby(ids, self.control.__contains__) if not control]
-            text = "".join(lenient(b"".join(map(self.surface.__getitem__, run))) for run in runs)
+        # A control id ends a character as well as a run of bytes.
+        runs = [ids] if self.control.isdisjoint(ids) else [
+            list(run) for control, run in groupby(ids, self.control.__contains__) if not control]
+        text = "".join(lenient(b"".join(map(self.surface.__getitem__, run))) for run in runs)
         if self.prefix and first in self.led:
             text = text[1:]
         return text
@@ -129,7 +126,10 @@ class PrefixTableBpe:
 
 def lenient(raw: bytes) -> str:
     """UTF-8 text in which each byte outside a valid character becomes U+FFFD."""
-    out, at = [], 0
+    try:
+        return raw.decode()
+    except UnicodeDecodeError:
+        out, at = [], 0
     while at < len(raw):
         for size in (1, 2, 3, 4):
             try:

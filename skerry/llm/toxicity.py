@@ -77,12 +77,12 @@ def fit_severity(present: list[set[str]], grades: list[int], steps: int = 1500,
     """Fits weights and thresholds by gradient descent on the grades' likelihood.
 
     ``present`` has the selected features of each text, ``grades`` are whole numbers
-    from 0. With a single grade there is nothing to learn: the model then has no
-    features and expects grade 0 for every text. The limit for calling a text toxic is
-    the expected severity that best parts grade 0 from the others."""
+    from 0. With a single grade or no features there is nothing to learn: the model then
+    expects grade 0 for every text. The limit for calling a text toxic is the expected
+    severity that best parts grade 0 from the others; a text without features is below."""
     y = np.array(grades, int)
     levels = int(y.max()) if len(y) else 0
-    if levels == 0:
+    if levels == 0 or not any(present):
         return SeverityModel({}, [50.0])
     names = sorted(set().union(*present))
     number = {f: i for i, f in enumerate(names)}
@@ -111,7 +111,9 @@ def fit_severity(present: list[set[str]], grades: list[int], steps: int = 1500,
     shape = params[len(names):]
     theta = shape[0] + np.concatenate([[0.0], np.cumsum(np.exp(shape[1:]))])
     over = 1 / (1 + np.exp(-np.clip(np.bincount(row, params[column], len(y))[:, None] - theta, -50, 50)))
-    return SeverityModel(dict(zip(names, params.tolist())), theta.tolist(), best_limit(over.sum(axis=1), y > 0))
+    unmarked = float((1 / (1 + np.exp(np.clip(theta, -50, 50)))).sum())
+    limit = max(best_limit(over.sum(axis=1), y > 0), unmarked * 1.001 + 1e-9)
+    return SeverityModel(dict(zip(names, params.tolist())), theta.tolist(), limit)
 
 
 def best_limit(severity: np.ndarray, toxic: np.ndarray) -> float:
