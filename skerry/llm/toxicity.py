@@ -7,7 +7,9 @@ of these chances is the expected severity."""
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -53,11 +55,11 @@ class SeverityModel:
         return float(sum(1 / (1 + np.exp(-np.clip(score - t, -50, 50))) for t in self.thresholds))
 
 
-def document_features(words: set[str] | frozenset[str]) -> set[str]:
-    return words.union(*({w[:n] + "*" for w in words if len(w) > n} for n in PREFIXES))
+def document_features(words: Iterable[str]) -> set[str]:
+    return {feature for word in words for feature in word_features(word)}
 
 
-def select_features(words: list[frozenset[str]], grades: np.ndarray, most: int) -> list[str]:
+def select_features(words: list[tuple[str, ...]], grades: np.ndarray, most: int) -> list[str]:
     """The features that tell grade 0 from the others: far more frequent in the others,
     and found in at least a hundredth of them, so that chance words stay out."""
     toxic, clean = Counter(), Counter()
@@ -126,15 +128,16 @@ def best_limit(severity: np.ndarray, toxic: np.ndarray) -> float:
     return float((ranked[at] + (ranked[at + 1] if at + 1 < len(ranked) else 0.0)) / 2)
 
 
-def fit_from_words(words: list[set[str]], toxic: list[int]) -> SeverityModel:
+def fit_from_words(words: Iterable[Iterable[str]], toxic: Iterable[int]) -> SeverityModel:
     """A model from yes-or-no labels. Clean texts have grade 0. Toxic ones have grade 2
     if they hold more marks of toxic texts than the median of them, else 1. Texts with
-    the same words count once, so that copies don't turn chance words into marks."""
-    distinct = {(frozenset(w), t) for w, t in zip(words, toxic)}
-    ordered = sorted(distinct, key=lambda pair: (pair[1], len(pair[0]), min(pair[0], default="")))
-    y = np.array([t for _, t in ordered], int)
-    chosen = set(select_features([w for w, _ in ordered], y, 500))
-    present = [chosen & document_features(w) for w, _ in ordered]
+    the same words count once, so that copies don't turn chance words into marks.
+
+    Texts are held as tuples of shared strings, so a sample takes a few bytes a word."""
+    ordered = sorted({(int(t), tuple(sorted(map(sys.intern, set(w))))) for w, t in zip(words, toxic)})
+    y = np.array([t for t, _ in ordered], int)
+    chosen = set(select_features([w for _, w in ordered], y, 500))
+    present = [chosen & document_features(w) for _, w in ordered]
     marks = np.array([len(p) for p in present])
     middle = np.median(marks[y > 0]) if (y > 0).any() else 0.0
     return fit_severity(present, np.where(y == 0, 0, np.where(marks > middle, 2, 1)).tolist())
@@ -152,10 +155,9 @@ def train_from_labels(documents: DataFrame, labels: DataFrame, per_class: int =
     words_only = add_columns(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"),
                              [T.StructField("words", T.StringType())], ["text"],
                              lambda texts: [pa.array([" ".join(sorted(text_words(t))) for t in texts.to_pylist()], pa.string())],
-                             ["doc_id", "toxic"])
-    rows = sorted(words_only.collect(), key=lambda r: (r["doc_id"], r["toxic"], r["words"]))
-    words, toxic = [set(r["words"].split()) for r in rows], [int(r["toxic"]) for r in rows]
-    return fit_from_words(words, toxic)
+                             ["toxic"])
+    rows = words_only.collect()
+    return fit_from_words((r["words"].split() for r in rows), (r["toxic"] for r in rows))
 
 
 def score_severity(df: DataFrame, model: SeverityModel, keep: list[str] | None = None) -> DataFrame:
