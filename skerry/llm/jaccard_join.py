@@ -29,6 +29,7 @@ FREQUENT_MOST = 1_000_000  # frequent shingles that are sent to the executors
 BROADCAST_IDS = 2_000_000  # ids that may be sent to the executors for a join
 GROUP = 2_000_000  # bytes of text that are turned into shingles at a time
 LOW_BITS = 24
+SKETCH_BITS = 1024  # length of the parity sketches that bound how far two sets differ
 
 
 def with_ids(df: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -86,8 +87,17 @@ def prefix_length(size: int) -> int:
     return size - (-(-PERCENT * size // 100)) + 1
 
 
+def parity_sketch(mixed: np.ndarray) -> bytes:
+    """For each of some bits, whether an odd number of the set's hashes fall on it. Hashes
+    that two sets share cancel out, so their sketches differ in at most as many bits as
+    the sets differ in members."""
+    at = (mixed & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=SKETCH_BITS) & 1).astype(np.uint8)).tobytes()
+
+
 def prefixes(df: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles``, a checksum of the set (``low, high``) and its ``prefix``."""
+    """``doc_id, n_shingles``, a checksum of the set (``low, high``), its ``prefix`` and
+    its parity ``sketch``."""
     keys, counts, shift = frequent_shingles(df)
     sent = df.sparkSession.sparkContext.broadcast((keys, counts))
 
@@ -102,19 +112,21 @@ def prefixes(df: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = (s for texts in grouped(as_bytes(batch.column(1)), GROUP) for s in shingle_sets(texts))
-            size, low, high, first = [], [], [], []
+            size, low, high, first, sketch = [], [], [], [], []
             for hashes in sets:
                 mixed = mix(hashes + np.uint64(7))
                 size.append(len(hashes))
                 low.append(mixed.sum(dtype=np.uint64))
                 high.append(np.bitwise_xor.reduce(mixed, initial=np.uint64(0)))
                 first.append(prefix(hashes) if len(hashes) else b"")
+                sketch.append(parity_sketch(mixed))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()), pa.array(np.array(low, np.uint64).view(np.int64)),
-                 pa.array(np.array(high, np.uint64).view(np.int64)), pa.array(first, pa.binary())],
-                ["doc_id", "n_shingles", "low", "high", "prefix"])
+                 pa.array(np.array(high, np.uint64).view(np.int64)), pa.array(first, pa.binary()),
+                 pa.array(sketch, pa.binary())],
+                ["doc_id", "n_shingles", "low", "high", "prefix", "sketch"])
 
-    return df.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, low long, high long, prefix binary")
+    return df.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, low long, high long, prefix binary, sketch binary")
 
 
 def shared_prefix_shingles(groups: DataFrame, bits: int) -> DataFrame:
@@ -186,22 +198,28 @@ def crossing_pairs(shared: DataFrame, bits: int) -> DataFrame:
     return ranged.groupBy("range").applyInArrow(pairs, "a long, b long").distinct()
 
 
-def with_common_prefixes(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose prefixes have enough in common.
+def with_possible_overlap(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose prefixes and sketches leave room for enough overlap.
 
     What one set has in the prefix that ends first and the other prefix lacks, the other
-    set lacks too; this bounds the overlap of the sets."""
+    set lacks too. The bits in which the sketches differ count members that only one set
+    has. Both bound the overlap of the sets, so no link is lost."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_a, n_b = batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()
             common = np.array([len(np.intersect1d(np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8"), assume_unique=True))
                                for x, y in zip(batch.column("p_a").to_pylist(), batch.column("p_b").to_pylist())], np.int64)
             larger = np.maximum(n_a, n_b)
-            possible = larger - prefix_length(larger) + common >= least_overlap(n_a, n_b)
+            s_a, s_b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH_BITS // 8) for c in ("s_a", "s_b"))
+            apart = np.bitwise_count(s_a ^ s_b).sum(axis=1, dtype=np.int64)
+            need = least_overlap(n_a, n_b)
+            possible = (larger - prefix_length(larger) + common >= need) & (n_a + n_b - apart >= 2 * need)
             yield batch.select(["a", "b"]).filter(pa.array(possible))
 
-    left, right = (groups.select(F.col("id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("prefix").alias(f"p_{s}")) for s in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "p_a", "p_b").mapInArrow(run, "a long, b long")
+    left, right = (groups.select(F.col("id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("prefix").alias(f"p_{s}"),
+                                 F.col("sketch").alias(f"s_{s}")) for s in "ab")
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "p_a", "p_b", "s_a", "s_b")
+            .mapInArrow(run, "a long, b long"))
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -238,7 +256,7 @@ def near_duplicates(spark: SparkSession, df: DataFrame) -> DataFrame:
     # Other groups with equal sizes and prefixes meet in their shingles' lists below.
     same = ["n_shingles", "low", "high"]
     groups = sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
-        F.min("doc_id").alias("id"), F.first("prefix").alias("prefix"))
+        F.min("doc_id").alias("id"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch"))
     shared = store(spark, shared_prefix_shingles(groups.withColumnRenamed("n_shingles", "n"), bits), "shared-shingles")
     near = store(spark, with_ids(df, shared.select(F.col("id").alias("doc_id")).distinct()), "near-texts")
     # One partner for each group: the pivot of most of its shingles' lists.
@@ -249,7 +267,7 @@ def near_duplicates(spark: SparkSession, df: DataFrame) -> DataFrame:
     rooted = shared.join(roots, "id", "left").select("token", "id", "n", "at", F.coalesce("root", "id").alias("root"))
     mixed = rooted.groupBy("token").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("token")
     pairs = crossing_pairs(rooted.join(mixed, "token", "left_semi"), bits)
-    more = store(spark, verified(with_common_prefixes(pairs, groups), near), "links")
+    more = store(spark, verified(with_possible_overlap(pairs, groups), near), "links")
     final = connected_components(spark, links.unionByName(more))
     named = groups.select(*same, "id").join(final, "id", "left").select(*same, F.coalesce("root", "id").alias("root"))
     return (sets.select("doc_id", *same).join(named, same, "left")

@@ -36,6 +36,16 @@ def test_shingle_hashes_follow_the_words():
         assert seen.setdefault(shingles(text), hashes.tolist()) == hashes.tolist()
 
 
+def test_parity_sketches_never_overstate_a_difference():
+    draw = np.random.default_rng(4)
+    for size in (0, 1, 30, 3_000):
+        common, a, b = (draw.integers(0, 2**64, n, np.uint64) for n in (size, size // 4, 7))
+        one, other = (np.frombuffer(jaccard_join.parity_sketch(np.concatenate([common, x])), np.uint8) for x in (a, b))
+        apart = int(np.bitwise_count(one ^ other).sum())
+        assert apart <= len(a) + len(b) and apart % 2 == (len(a) + len(b)) % 2
+        assert size > 30 or apart >= len(a) + len(b) - 4
+
+
 def test_fingerprints_estimate_likeness_and_containment():
     long, short = prose(3, 40_000), prose(3, 8_000)
     a, b, c = (fingerprints.write_fingerprint(s, 0.25) for s in shingle_sets([long.encode(), short.encode(), prose(4, 9_000).encode()]))
