@@ -2,6 +2,7 @@
 
 Loose patterns propose candidate spans, which may overlap. Gradient-boosted trees
 judge each by its format and the words before it, and a calibrated threshold selects.
+Spans that are personal by a known format or by the words before them always count.
 The trees are fitted by MLlib and compiled into a column expression, so that finding
 and redacting is one projection of built-in functions over the texts."""
 
@@ -28,14 +29,20 @@ FORMATS = {
 # Candidates: values that are assigned to a name, spelled-out addresses, digit runs.
 GENERATORS = {
     "secret": r"(?<=[=:][\x20\x22\x27]{0,3})[A-Za-z0-9+/_-]{8,}+",
-    "contact": r"[A-Za-z0-9._%+-]++\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]++)++",
+    # The first way to go on after the site's name stops at the end of a sentence.
+    "contact": r"[A-Za-z0-9._%+-]++\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++"
+               r"(?:(?:(?:\.|\x20?(?:\(dot\)|\[dot\])\x20?)[A-Za-z0-9-]++)++|(?:\x20?\.\x20?[A-Za-z0-9-]++)++)",
     "number": r"[0-9(][0-9().\x20/-]{5,}[0-9]",
 }
 GUARDS = {"email": "@", "ip": ".", "phone": "+", "secret": r"[=:]", "contact": r"@|\(at\)|\[at\]"}
 KINDS = [*FORMATS, *GENERATORS]
 # Marks around matches: private characters that no pattern matches.
 OPEN, CLOSE, OTHER = "\ue000", "\ue001", "\ue002"
-FEATURES = ["digits", "letters", "others", "luhn", "at_sign", "plus", "dots", "named_secret", "named_contact"]
+FEATURES = ["digits", "letters", "others", "luhn", "at_sign", "plus", "dots", "named_secret", "named_contact", "named_phone", "spelled_address"]
+# A word for a phone at the end of the text before a number, and dates, which are none.
+PHONE_WORD = (r"\b(?:tel|(?:tele)?phone|t[eé]l[eé]phone|telefon|tel[eé]fono|call|fax|cell|mobile?|m[oó]vil|handy)(?:nummer)?\b[^a-z0-9]*"
+              r"(?:(?:no|nr|number|us|me|now|at|on|is)\b[^a-z0-9]*){0,3}$")
+DATE = r"^(?:[0-9]{4}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2[0-9]{4})(?![0-9])"
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -84,20 +91,34 @@ def valid_matches(text: Column, kind: str, pattern: str) -> Column:
     return F.filter(matches(text, kind, pattern), lambda m: is_valid(kind, m["value"]))
 
 
+def is_named_phone(found: Column) -> Column:
+    """Whether a run of 7 to 15 digits follows a word such as ``phone``."""
+    return ((found["kind"] == KINDS.index("number")) & F.length(digits_of(found["value"])).between(7, 15)
+            & F.lower(found["before"]).rlike(PHONE_WORD) & ~found["value"].rlike(DATE))
+
+
+def is_spelled_address(value: Column) -> Column:
+    """Whether the value is an email address once its signs are put in for their names."""
+    signs = F.regexp_replace(F.regexp_replace(value, r"\x20?(?:@|\(at\)|\[at\])\x20?", "@"), r"\x20?(?:\(dot\)|\[dot\])\x20?", ".")
+    return F.when(value.rlike(GUARDS["contact"]), signs.rlike(f"^(?:{FORMATS['email']})$")).otherwise(False)
+
+
 def features(found: Column) -> list[Column]:
     """``FEATURES`` of a match: its format and the words before it."""
     value, before = found["value"], F.lower(found["before"])
     number = [F.length(digits_of(value)), F.length(F.regexp_replace(value, "[^A-Za-z]", "")), F.length(F.regexp_replace(value, "[A-Za-z0-9]", "")),
               passes_luhn(value), value.rlike(r"@|\(at\)|\[at\]"), F.startswith(value, F.lit("+")) | F.endswith(before, F.lit("+")),
-              F.length(F.regexp_replace(value, r"[^.]", "")), before.rlike(r"token|passw|pwd|secret|key"), before.rlike(r"tel|phone|call|fax|mobil|mail|contact")]
+              F.length(F.regexp_replace(value, r"[^.]", "")), before.rlike(r"token|passw|pwd|secret|key"), before.rlike(r"tel|phone|call|fax|mobil|mail|contact"),
+              is_named_phone(found), is_spelled_address(value)]
     return [n.cast("double") for n in number]
 
 
 def known_format(found: Column) -> Column:
-    """The weak label that trees are fitted to: a valid fixed format, or a long mixed
-    value that is assigned to a name such as ``password``."""
+    """The weak label that trees are fitted to: a valid fixed format, an address that is
+    spelled out, a number after a word for a phone, or a long mixed value that is assigned
+    to a name such as ``password``."""
     value = found["value"]
-    formats = [value.rlike(f"^(?:{FORMATS['email']})$"), value.rlike(f"^(?:{FORMATS['ip']})$") & is_valid("ip", value), is_valid("card", value),
+    formats = [is_spelled_address(value), is_named_phone(found), value.rlike(f"^(?:{FORMATS['ip']})$") & is_valid("ip", value), is_valid("card", value),
                F.endswith(found["before"], F.lit("+")) & is_valid("phone", value),
                F.lower(found["before"]).rlike(r"token|passw|pwd|secret|key") & value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (F.length(value) >= 12)]
     return reduce(lambda a, b: a | b, formats)
@@ -164,16 +185,15 @@ def find_spans(df: DataFrame, model: SpanModel | None) -> DataFrame:
     """``df`` with ``base_spans`` and ``spans``: arrays of ``start, kind, end`` in code
     points, sorted; ``kind`` is an index into ``KINDS``.
 
-    ``spans`` has all base spans and the selected candidates that overlap none of them.
+    ``spans`` has all base spans and the selected candidates that overlap none of them;
+    without a model these are the ones that ``known_format`` holds for.
     A null or empty text has none. Columns with a result's name are replaced."""
     text = F.col("_plain")
     base = F.concat(*[valid_matches(text, kind, pattern) for kind, pattern in FORMATS.items()])
     short = lambda spans: F.array_sort(F.transform(spans, lambda m: F.struct(m["start"], m["kind"], m["end"]))).cast(SPAN)
     located = without(df, ["base_spans", "spans", "_plain"]).withColumn("_plain", plain(F.col("text"))).withColumn("base_spans", short(base))
-    if model is None:
-        return located.withColumn("spans", F.col("base_spans")).drop("_plain")
-    chosen = F.filter(candidates(text), lambda c: ~F.exists(F.col("base_spans"), lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-                      & (model.score(features(c)) >= model.threshold))
+    wanted = lambda c: known_format(c) if model is None else known_format(c) | (model.score(features(c)) >= model.threshold)
+    chosen = F.filter(candidates(text), lambda c: ~F.exists(F.col("base_spans"), lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])) & wanted(c))
     return located.withColumn("spans", F.array_sort(F.concat("base_spans", short(chosen)))).drop("_plain")
 
 

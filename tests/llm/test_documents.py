@@ -128,6 +128,17 @@ def test_personal_data_is_found_and_redacted(spark):
     assert found[9] == "email:0:11,phone:13:30,card:35:54,ip:58:68" and found[0] == "" and found[10] == ""
 
 
+def test_phone_numbers_and_spelled_addresses_are_redacted(spark):
+    """The numbers and addresses are made up for the test."""
+    extras = [f"phone: 030 555{i:04d}" for i in range(40)] + [f"reach user{i} (at) mail (dot) example. Then" for i in range(40)]
+    extras += [f"call on {1950 + i}-10-{10 + i % 20} or order 4711 555{i:04d}" for i in range(40)]
+    rows = [(i, f"{prose(i, 12)} {extra} {prose(i + 50, 8)}", "en", 1, "", 0) for i, extra in enumerate(extras)]
+    for model in (personal_data.fit_spans(frame(spark, rows)), None):
+        clean = {r["doc_id"]: r["text"] for r in personal_data.redact(frame(spark, rows), model).collect()}
+        assert all("phone: [number] " in clean[i] and "reach [contact]. Then" in clean[i + 40] for i in range(40))
+        assert all(clean[i] == rows[i][1] for i in range(80, 120))
+
+
 def test_severity_follows_marks(spark):
     """The insults are stand-in words, invented for the test."""
     draw, words, toxic = random.Random(2), [], []
