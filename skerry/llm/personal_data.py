@@ -152,24 +152,35 @@ def candidates(text: Column) -> Column:
 
 
 def fit_spans(df: DataFrame, documents: int = 6000, precision: float = 0.98) -> SpanModel | None:
-    """Fits the trees on the candidates of up to ``documents`` texts, drawn by hash.
+    """Fits the trees on the candidates of up to ``documents`` different texts, drawn by
+    hash; copies of a text count once.
 
-    The threshold is the lowest score with the wanted precision on candidates that the
-    trees have not seen. None if the sample has only one kind of candidate."""
-    drawn = df.select(plain(F.col("text")).alias("text")).withColumn("_hash", F.xxhash64("text")).where(
+    The threshold is the lowest score with the wanted precision on the candidates of all
+    texts that the trees have not seen. None if the sample has only one kind of candidate."""
+    texts = df.select(plain(F.col("text")).alias("text")).withColumn("_hash", F.xxhash64("text")).where(
         F.col("text").rlike(r"[0-9@=]|\(at\)|\[at\]"))
-    few = drawn.orderBy("_hash").select("_hash").limit(documents)
-    found = drawn.join(F.broadcast(few.distinct()), "_hash", "left_semi").select("_hash", F.explode(candidates(F.col("text"))).alias("c"))
-    rows = found.select("_hash", known_format(F.col("c")).cast("double").alias("label"), *[f.alias(n) for f, n in zip(features(F.col("c")), FEATURES)])
-    table = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows).select("_hash", "label", "features", *FEATURES).cache()
-    fitted, held = table.where("pmod(_hash, 4) > 0"), table.where("pmod(_hash, 4) = 0")
+    drawn = [r["_hash"] for r in texts.select("_hash").distinct().orderBy("_hash").limit(documents).collect()]
+    if not drawn:
+        return None
+    # A quarter of the sample is held back, so that small tables have unseen texts too.
+    fitting = (F.col("_hash") <= drawn[-1]) & (F.pmod("_hash", F.lit(4)) > 0)
+
+    def judged(some: DataFrame) -> DataFrame:
+        found = some.select("_hash", F.explode(candidates(F.col("text"))).alias("c"))
+        return found.select("_hash", "c.start", "c.kind", known_format(F.col("c")).cast("double").alias("label"),
+                            *[f.alias(n) for f, n in zip(features(F.col("c")), FEATURES)])
+
+    once = ["_hash", "start", "kind"]
+    fitted = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
+        judged(texts.where(fitting)).dropDuplicates(once)).select("label", "features").cache()
     if fitted.select("label").distinct().count() < 2:
-        table.unpersist()
+        fitted.unpersist()
         return None
     model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.5, seed=7).fit(fitted)
+    fitted.unpersist()
     result = SpanModel([t._java_obj.rootNode() for t in model.trees], list(model.treeWeights), 0.0)
-    scores = held.select(result.score([F.col(n) for n in FEATURES]).alias("score"), "label").groupBy("score").agg(
-        F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).limit(10_000).collect()
+    scores = judged(texts.where(~fitting)).select(*once, "label", result.score([F.col(n) for n in FEATURES]).alias("score")).dropDuplicates(
+        once).groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).collect()
     right = total = 0
     best = 0.0 if not scores else float("inf")
     for row in scores:
@@ -177,7 +188,6 @@ def fit_spans(df: DataFrame, documents: int = 6000, precision: float = 0.98) ->
         if right >= precision * total and row["score"] > 0:
             best = row["score"]
     result.threshold = best
-    table.unpersist()
     return result
 
 

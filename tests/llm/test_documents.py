@@ -139,6 +139,16 @@ def test_phone_numbers_and_spelled_addresses_are_redacted(spark):
         assert all(clean[i] == rows[i][1] for i in range(80, 120))
 
 
+def test_copies_of_a_text_do_not_fill_the_sample(spark):
+    """The credentials here are made up for the test."""
+    texts = [f'{prose(i, 12)} password = "q{i}w8e7r6t5y4u3i2o{i}"' if i % 2 else f"{prose(i, 12)} on {1900 + i}-10-10 12.30" for i in range(80)]
+    hashed = frame(spark, [(i, t, "en", 1, "", 0) for i, t in enumerate(texts)]).selectExpr("text", "xxhash64(text) AS h")
+    first = hashed.orderBy("h").first()["text"]
+    once, often = ([(i, t, "en", 1, "", 0) for i, t in enumerate(texts + [first] * n)] for n in (0, 300))
+    alone, crowded = (personal_data.fit_spans(frame(spark, rows), documents=60) for rows in (once, often))
+    assert crowded is not None and crowded.threshold == alone.threshold and crowded.weights == alone.weights
+
+
 def test_severity_follows_marks(spark):
     """The insults are stand-in words, invented for the test."""
     draw, words, toxic = random.Random(2), [], []
