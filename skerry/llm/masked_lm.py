@@ -1,121 +1,157 @@
 """Masked pseudo-likelihood: how well each word fits between its neighbours.
 
-Words fall into classes: frequent words have their own, others share one by their
-ending. A window network, trained in numpy on all partitions and averaged, predicts
-each word's class from both sides; corpus counts give the word within its class. The
-sum of the conditional log-probabilities scores a text."""
+Words fall into classes, whose number grows with the texts: frequent words have their
+own, others share one by their ending. A window network, trained in numpy on all
+partitions and averaged, predicts each word's class from both sides; the word's count in
+all texts gives its share of the class. The sum of the conditional log-probabilities
+scores a text."""
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skerry.llm.batches import add_columns, as_bytes, grouped, store
+from skerry.llm.batches import add_columns, as_bytes, grouped, store, without
 from skerry.llm.window_network import WindowNetwork, windows
 
-OWN, SHARED = 96, 32  # classes of single frequent words, classes by ending
-CLASSES = OWN + SHARED
-VOCABULARY = 20_000  # words whose counts are sent to the executors
+VOCABULARY = 100_000  # words whose counts are sent to the executors; the others' are joined
 ROUNDS, STRIDE = 3, 16  # training passes, each over every sixteenth word of all texts
-BATCH = 512
+SLICE = 32_768  # parameters that are averaged together
 
 
 def split_words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-def shared_class(word: bytes) -> int:
-    return OWN + zlib.crc32(word[-3:]) % SHARED
+def ending(word: bytes) -> int:
+    return zlib.crc32(word[-3:])
 
 
-class WordTable:
-    """Class and log-probability within the class of every word."""
+@dataclass(frozen=True)
+class Classes:
+    """``groups`` groups of as many classes; the first ``own`` are single frequent words."""
+    groups: int
 
-    def __init__(self, counts: dict[bytes, int], rest: dict[int, tuple[int, int]]):
-        """``counts``: the most frequent words, in order; ``rest``: for each shared class
-        the occurrences and the number of the words outside of ``counts``."""
-        words = list(counts)
-        self.classes = {w: bytes([i if i < OWN else shared_class(w)]) for i, w in enumerate(words)}
-        total = Counter({c: n for c, (n, _) in rest.items()})
-        for word, count in counts.items():
-            total[self.classes[word][0]] += count
-        self.logs = {w: float(np.log(n / total[self.classes[w][0]])) for w, n in counts.items()}
-        self.rare = {c: float(np.log(max(rest.get(c, (1, 1))[0], 1) / max(rest.get(c, (1, 1))[1], 1) / max(total[c], 1)))
-                     for c in range(OWN, CLASSES)}
-        self.known = len(self.classes)
+    @classmethod
+    def for_words(cls, total: int) -> Classes:
+        """About as many classes as the square root of the number of words."""
+        return cls(max(12, math.ceil(total**0.25)))
 
-    def lookup(self, words: list[bytes]) -> tuple[np.ndarray, float]:
-        for word in set(words).difference(self.classes):
-            if len(self.classes) > self.known + 500_000:
-                for old in list(self.classes)[self.known:]:
-                    del self.classes[old], self.logs[old]
-                return self.lookup(words)
-            number = shared_class(word)
-            self.classes[word], self.logs[word] = bytes([number]), self.rare[number]
-        return np.frombuffer(b"".join(map(self.classes.__getitem__, words)), np.uint8), sum(map(self.logs.__getitem__, words))
+    @property
+    def size(self) -> int:
+        return self.groups**2
 
+    @property
+    def own(self) -> int:
+        return self.size * 3 // 4
 
-def word_table(df: DataFrame, spark: SparkSession) -> tuple[dict[bytes, int], dict[int, tuple[int, int]]]:
-    """Counts every word of all texts; returns the frequent ones and sums of the rest."""
+    @property
+    def dtype(self) -> np.dtype:
+        return np.min_scalar_type(self.size)
+
+    def shared(self, word_ending: int | Column) -> int | Column:
+        return self.own + word_ending % (self.size - self.own)
+
+    def network(self, flat: np.ndarray | None = None) -> WindowNetwork:
+        return WindowNetwork(self.size, flat=flat, groups=self.groups)
+
+
+class WordTable(dict):
+    """Numbers of the frequent words, in order; any other word gets that of its class,
+    counted from the end of the frequent words."""
+
+    def __init__(self, classes: Classes, counts: dict[bytes, int], totals: dict[int, int]):
+        """``counts``: the most frequent words, in order; ``totals``: the occurrences of
+        all words of each shared class."""
+        super().__init__(zip(counts, range(len(counts))))
+        self.kinds, self.frequent = classes, len(counts)
+        own = [i if i < classes.own else classes.shared(ending(w)) for w, i in self.items()]
+        self.classes = np.array([*own, *range(classes.size)], classes.dtype)
+        shares = np.zeros(classes.size)
+        shares[list(totals)] = -np.log(list(totals.values()))
+        # Log-probability within the class; a word without a number of its own lacks its count.
+        self.logs = shares[self.classes]
+        self.logs[classes.own:self.frequent] += np.log(list(counts.values())[classes.own:])
+
+    def __missing__(self, word: bytes) -> int:
+        return self.frequent + self.kinds.shared(ending(word))
+
+    def lookup(self, words: list[bytes]) -> tuple[bytes, float, list[bytes]]:
+        """The classes, the sum of the logs, and the words whose own count it still lacks."""
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return (self.classes[numbers].tobytes(), float(self.logs[numbers].sum()),
+                [words[i] for i in np.flatnonzero(numbers >= self.frequent).tolist()])
+
+
+def count_words(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """``word, ending, n`` of every word of all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: Counter[bytes] = Counter()
             for text in as_bytes(batch.column(0)):
                 counts.update(split_words(text))
             words = list(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array([shared_class(w) for w in words], pa.int32()),
-                                              pa.array([counts[w] for w in words], pa.int64())], ["word", "class", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array([ending(w) for w in words], pa.int64()),
+                                              pa.array([counts[w] for w in words], pa.int64())], ["word", "ending", "n"])
+
+    return store(spark, df.select("text").mapInArrow(run, "word binary, ending long, n long").groupBy("word", "ending").agg(F.sum("n").alias("n")), "words")
+
 
-    counted = store(spark, df.select("text").mapInArrow(run, "word binary, class int, n long").groupBy("word", "class").agg(F.sum("n").alias("n")), "words")
-    top = {bytes(r["word"]): r["n"] for r in counted.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()}
-    rest = {r["class"]: [r["total"], r["words"]] for r in counted.groupBy("class").agg(F.sum("n").alias("total"), F.count("*").alias("words")).collect()}
-    for word, count in top.items():
-        rest[shared_class(word)][0] -= count
-        rest[shared_class(word)][1] -= 1
-    return top, {c: (n, words) for c, (n, words) in rest.items()}
+def word_table(counted: DataFrame) -> tuple[Classes, dict[bytes, int], dict[int, int]]:
+    """The arguments of ``WordTable`` for these counts."""
+    classes = Classes.for_words(counted.agg(F.sum("n")).first()[0] or 0)
+    top = {bytes(r["word"]): r["n"] for r in counted.orderBy(F.desc("n"), "word").limit(max(VOCABULARY, classes.own)).collect()}
+    totals = {r["class"]: r["n"] for r in counted.groupBy(classes.shared(F.col("ending")).alias("class")).agg(F.sum("n").alias("n")).collect()}
+    for word in list(top)[:classes.own]:
+        totals[classes.shared(ending(word))] -= top[word]
+    return classes, top, {c: n for c, n in totals.items() if n}
 
 
-def train(classes: DataFrame) -> np.ndarray:
+def train(classes: DataFrame, kinds: Classes) -> np.ndarray:
     """The network's parameters, from rounds in which every partition trains a copy on
     its texts and the copies are averaged by the words they have seen."""
-    spark, flat = classes.sparkSession, WindowNetwork(CLASSES).flat
+    spark, flat = classes.sparkSession, kinds.network().flat
+    batch_size = max(512, kinds.size // 4)  # an update costs as much as there are classes
     for turn in range(ROUNDS):
         sent = spark.sparkContext.broadcast(flat)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            network, seen = WindowNetwork(CLASSES, flat=sent.value.copy()), 0
+            network, seen = kinds.network(sent.value.copy()), 0
             square = np.full(len(network.flat), 1e-6, np.float32)
             for batch in batches:
                 for group in grouped(as_bytes(batch.column(0)), 1_000_000):
-                    around, target = windows([np.frombuffer(t, np.uint8) for t in group], CLASSES)
+                    around, target = windows([np.frombuffer(t, kinds.dtype) for t in group], kinds.size)
                     # A stride that runs through the texts, shifted in each round.
                     around, target = around[turn * 5 % STRIDE::STRIDE], target[turn * 5 % STRIDE::STRIDE]
                     mixed = np.random.default_rng(turn).permutation(len(target))
-                    for at in range(0, len(mixed), BATCH):
-                        part = mixed[at:at + BATCH]
+                    for at in range(0, len(mixed), batch_size):
+                        part = mixed[at:at + batch_size]
                         slope = network.gradient(around[part], target[part])
                         square += slope**2
                         network.flat -= 0.1 * slope / np.sqrt(square)
                     seen += len(target)
             if seen:
-                yield pa.RecordBatch.from_arrays([pa.array([seen % 64], pa.int32()), pa.array([seen], pa.int64()), pa.array(
-                    [(network.flat.astype("<f8") * seen).tobytes()], pa.binary())], ["part", "seen", "sums"])
-
-        def add(table: pa.Table) -> pa.Table:
-            total = sum(np.frombuffer(s, "<f8") for s in table.column("sums").to_pylist())
-            return pa.table({"seen": [sum(table.column("seen").to_pylist())], "sums": pa.array([total.tobytes()], pa.binary())})
-
-        sums = classes.select("classes").mapInArrow(run, "part int, seen long, sums binary").groupBy("part").applyInArrow(
-            add, "seen long, sums binary").collect()
-        if sums:
-            flat = (sum(np.frombuffer(r["sums"], "<f8") for r in sums) / sum(r["seen"] for r in sums)).astype(np.float32)
+                for at in range(0, len(network.flat), SLICE):
+                    sums = (network.flat[at:at + SLICE].astype("<f8") * seen).tobytes()
+                    yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([seen], pa.int64()), pa.array([sums], pa.binary())], ["at", "seen", "sums"])
+
+        def average(table: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(s.as_py(), "<f8") for s in table.column("sums")) / sum(table.column("seen").to_pylist())
+            return pa.table({"at": table.column("at")[:1], "means": pa.array([total.astype("<f4").tobytes()], pa.binary())})
+
+        means = classes.select("classes").mapInArrow(run, "at long, seen long, sums binary").groupBy("at").applyInArrow(
+            average, "at long, means binary").collect()
+        if means:
+            flat = np.frombuffer(b"".join(bytes(r["means"]) for r in sorted(means, key=lambda r: r["at"])), "<f4")
     return flat
 
 
@@ -125,31 +161,38 @@ def score_texts(spark: SparkSession, df: DataFrame, keep: list[str] | None = Non
 
     A null text and one without words score 0 with a null mean. An empty table gives
     no rows. Columns with a result's name are replaced; repeated rows stay and count."""
-    counts = spark.sparkContext.broadcast(word_table(df, spark))
+    counted = count_words(df, spark)
+    table = word_table(counted)
+    kinds, counts = table[0], spark.sparkContext.broadcast(table)
     opened: list = []
 
     def classify(texts: pa.Array) -> list[pa.Array]:
         if not opened:
             opened.append(WordTable(*counts.value))
         found = [opened[0].lookup(split_words(t)) for t in as_bytes(texts)]
-        return [pa.array([c.tobytes() for c, _ in found], pa.binary()), pa.array([float(s) for _, s in found], pa.float64())]
+        return [pa.array([c for c, _, _ in found], pa.binary()), pa.array([float(s) for _, s, _ in found], pa.float64()),
+                pa.array([r for _, _, r in found], pa.list_(pa.binary()))]
 
-    fields = [T.StructField("classes", T.BinaryType()), T.StructField("within", T.DoubleType())]
-    classes = store(spark, add_columns(df, fields, ["text"], classify, keep), "word-classes")
-    network = spark.sparkContext.broadcast(train(classes))
+    fields = [T.StructField("classes", T.BinaryType()), T.StructField("within", T.DoubleType()), T.StructField("_rare", T.ArrayType(T.BinaryType()))]
+    numbered = df.withColumn("_row", F.monotonically_increasing_id())
+    classes = store(spark, add_columns(numbered, fields, ["text"], classify, None if keep is None else [*keep, "_row"]), "word-classes")
+    network = spark.sparkContext.broadcast(train(classes, kinds))
+    # The logs of the counts that were not sent; that of a single occurrence is 0.
+    rare = classes.select("_row", F.explode("_rare").alias("word")).join(counted.where("n > 1"), "word").groupBy("_row").agg(F.sum(F.log("n")).alias("_logs"))
 
     def score(found: pa.Array, within: pa.Array) -> list[pa.Array]:
-        model, sums, sizes = WindowNetwork(CLASSES, flat=network.value), [], []
+        model, sums, sizes = kinds.network(network.value), [], []
         for group in grouped(as_bytes(found), 1_000_000):
-            texts = [np.frombuffer(t, np.uint8) for t in group]
-            total = np.concatenate([[0.0], np.cumsum(model.log_probabilities(*windows(texts, CLASSES)), dtype=np.float64)])
+            texts = [np.frombuffer(t, kinds.dtype) for t in group]
+            total = np.concatenate([[0.0], np.cumsum(model.log_probabilities(*windows(texts, kinds.size)), dtype=np.float64)])
             ends = np.cumsum([0, *map(len, texts)])
             sums += (total[ends[1:]] - total[ends[:-1]]).tolist()
             sizes += [len(t) for t in texts]
-        logs = [a + b for a, b in zip(sums, within.to_pylist())]
-        return [pa.array(sizes, pa.int64()), pa.array(logs, pa.float64()),
-                pa.array([s / n if n else None for s, n in zip(logs, sizes)], pa.float64())]
-
-    fields = [T.StructField("n_words", T.LongType()), T.StructField("log_probability", T.DoubleType()), T.StructField("mean_log_probability", T.DoubleType())]
-    kept = [c for c in classes.columns if c not in ("classes", "within")]
-    return add_columns(classes, fields, ["classes", "within"], score, kept)
+        return [pa.array(sizes, pa.int64()), pa.array([a + b for a, b in zip(sums, within.to_pylist())], pa.float64())]
+
+    fields = [T.StructField("n_words", T.LongType()), T.StructField("log_probability", T.DoubleType())]
+    kept = [c for c in classes.columns if c not in ("classes", "within", "_rare")]
+    scored = without(add_columns(classes, fields, ["classes", "within"], score, kept), ["mean_log_probability"]).join(rare, "_row", "left")
+    total = F.col("log_probability") + F.coalesce("_logs", F.lit(0.0))
+    return scored.withColumn("log_probability", total).withColumn(
+        "mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_probability") / F.col("n_words"))).drop("_row", "_logs")

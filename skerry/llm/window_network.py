@@ -2,60 +2,103 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 OFFSETS = (-2, -1, 1, 2)
-CHUNK = 8192
+CHUNK = 16_384
+
+
+def log_softmax(scores: np.ndarray) -> np.ndarray:
+    scores -= scores.max(axis=1, keepdims=True)
+    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+
+
+def log_chosen(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The wanted column of each row of ``log_softmax``."""
+    scores -= scores.max(axis=1, keepdims=True)
+    chosen = scores[np.arange(len(wanted)), wanted]
+    return chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
 
 
 class WindowNetwork:
-    """Sums one embedding per neighbour, applies tanh and scores all classes. The last
-    class number, ``classes``, stands for places outside a text."""
+    """Sums one embedding per neighbour, applies tanh and predicts a class. The last
+    class number, ``classes``, stands for places outside a text.
 
-    def __init__(self, classes: int, width: int = 24, flat: np.ndarray | None = None):
-        self.classes, self.width = classes, width
-        shapes = [(len(OFFSETS), classes + 1, width), (width, classes), (classes,)]
+    Classes lie in ``groups`` of equal size. The group is predicted first and the class
+    among its group's, so that a place costs the sum of both numbers, not their product."""
+
+    def __init__(self, classes: int, width: int = 24, flat: np.ndarray | None = None, groups: int = 1):
+        self.classes, self.width, self.groups, self.members = classes, width, groups, classes // groups
+        # A single group needs no prediction.
+        choices = groups if groups > 1 else 0
+        shapes = [(len(OFFSETS), classes + 1, width), (width, classes), (classes,), (width, choices), (choices,)]
         sizes = [int(np.prod(s)) for s in shapes]
+        ends = np.cumsum(sizes)
         if flat is None:
             flat = np.random.default_rng(11).normal(0, 0.1, sum(sizes)).astype(np.float32)
-            flat[-classes:] = 0
+            flat[ends[1]:ends[2]] = flat[ends[3]:] = 0
         self.flat = flat.astype(np.float32)
-        self.parts = [p.reshape(s) for p, s in zip(np.split(self.flat, np.cumsum(sizes)[:-1]), shapes)]
+        self.parts = [p.reshape(s) for p, s in zip(np.split(self.flat, ends[:-1]), shapes)]
+
+    def hidden(self, around: np.ndarray) -> np.ndarray:
+        return np.tanh(sum(self.parts[0][k][around[:, k]] for k in range(len(OFFSETS))))
 
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        embed, out, bias = self.parts
-        hidden = np.tanh(sum(embed[k][around[:, k]] for k in range(len(OFFSETS))))
-        scores = hidden @ out + bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    def by_group(self, target: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+        """For each group with targets: their places and the group's classes."""
+        group = target // self.members
+        order = np.argsort(group, kind="stable")
+        ends = np.cumsum(np.bincount(group, minlength=self.groups))
+        for g, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
+            if start < end:
+                yield order[start:end], slice(g * self.members, (g + 1) * self.members)
 
     def log_probabilities(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Log-probability of each target, given its neighbours."""
-        found = np.empty(len(target), np.float32)
+        _, out, bias, choose, choose_bias = self.parts
+        found = np.zeros(len(target), np.float32)
         for at in range(0, len(target), CHUNK):
-            part = slice(at, at + CHUNK)
-            logs = self.forward(around[part])[1]
-            found[part] = logs[np.arange(len(logs)), target[part]]
+            hidden, wanted, logs = self.hidden(around[at:at + CHUNK]), target[at:at + CHUNK].astype(np.int64), found[at:at + CHUNK]
+            if self.groups > 1:
+                logs += log_chosen(hidden @ choose + choose_bias, wanted // self.members)
+            for rows, own in self.by_group(wanted):
+                logs[rows] += log_chosen(hidden[rows] @ out[:, own] + bias[own], wanted[rows] - own.start)
         return found
 
     def gradient(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Slope of the mean negative log-probability by all parameters."""
-        hidden, logs = self.forward(around)
-        slope = np.exp(logs)
-        slope[np.arange(len(target)), target] -= 1
-        slope /= len(target)
-        back = (slope @ self.parts[1].T) * (1 - hidden**2)
-        embed = np.zeros_like(self.parts[0])
+        _, out, bias, choose, choose_bias = self.parts
+        hidden, target, slopes = self.hidden(around), target.astype(np.int64), np.zeros_like(self.flat)
+        embed, to_out, to_bias, to_choose, to_choose_bias = [
+            p.reshape(q.shape) for p, q in zip(np.split(slopes, np.cumsum([q.size for q in self.parts])[:-1]), self.parts)]
+
+        def slope_of(logs: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+            slope = np.exp(logs)
+            slope[np.arange(len(wanted)), wanted] -= 1
+            return slope / np.float32(len(target))
+
+        back = np.zeros_like(hidden)
+        if self.groups > 1:
+            slope = slope_of(log_softmax(hidden @ choose + choose_bias), target // self.members)
+            to_choose[:], to_choose_bias[:], back = hidden.T @ slope, slope.sum(axis=0), slope @ choose.T
+        for rows, own in self.by_group(target):
+            part = hidden[rows]
+            slope = slope_of(log_softmax(part @ out[:, own] + bias[own]), target[rows] - own.start)
+            to_out[:, own], to_bias[own] = part.T @ slope, slope.sum(axis=0)
+            back[rows] += slope @ out[:, own].T
+        back *= 1 - hidden**2
         for k in range(len(OFFSETS)):
-            chosen = np.zeros((len(target), self.classes + 1), np.float32)
-            chosen[np.arange(len(target)), around[:, k]] = 1
-            embed[k] = chosen.T @ back
-        return np.concatenate([embed.ravel(), (hidden.T @ slope).ravel(), slope.sum(axis=0)])
+            order = np.argsort(around[:, k], kind="stable")
+            near = around[order, k]
+            starts = np.flatnonzero(np.concatenate([[True], near[1:] != near[:-1]]))
+            embed[k][near[starts]] = np.add.reduceat(back[order], starts, axis=0)
+        return slopes
 
 
 def windows(texts: list[np.ndarray], outside: int) -> tuple[np.ndarray, np.ndarray]:
     """The neighbours and the class of every place of all texts."""
-    gap = np.full(2, outside, np.uint8)
+    gap = np.full(2, outside, texts[0].dtype if texts else np.uint8)
     line = np.concatenate([gap, *(part for text in texts for part in (text, gap))])
     inside = np.flatnonzero(_inside(texts))
     return np.stack([line[inside + k] for k in OFFSETS], axis=1), line[inside]

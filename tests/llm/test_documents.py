@@ -180,3 +180,27 @@ def test_network_gradient_and_word_order(spark):
     got = {r["doc_id"]: r for r in masked_lm.score_texts(spark, frame(spark, rows)).collect()}
     assert got[0]["mean_log_probability"] > got[60]["mean_log_probability"]
     assert got[61]["log_probability"] == 0 and got[62]["mean_log_probability"] is None
+
+
+def test_grouped_classes_sum_to_one_and_have_right_slopes():
+    network = WindowNetwork(6, 3, np.random.default_rng(0).normal(0, 0.5, 4 * 7 * 3 + 4 * 6 + 4 * 2), groups=2)
+    around, target = np.array([[0, 6, 2, 3], [1, 1, 4, 6], [1, 5, 4, 6]]), np.array([2, 0, 5])
+    every = network.log_probabilities(np.repeat(around, 6, axis=0), np.tile(np.arange(6), 3))
+    assert np.allclose(np.exp(every).reshape(3, 6).sum(axis=1), 1, atol=1e-5)
+    loss = lambda flat: -float(WindowNetwork(6, 3, flat, groups=2).log_probabilities(around, target).astype(float).mean())
+    slope = network.gradient(around, target)
+    for i in range(len(slope)):
+        step = np.zeros(len(slope), np.float32)
+        step[i] = 0.01
+        assert abs((loss(network.flat + step) - loss(network.flat - step)) / 0.02 - slope[i]) < 2e-3
+
+
+def test_rare_words_have_their_own_counts(spark, monkeypatch):
+    """Both words share a class and have no neighbours, so only their counts differ."""
+    monkeypatch.setattr(masked_lm, "VOCABULARY", 110)
+    texts = [" ".join(f"w{i}" for i in range(150))] * 60 + ["xring"] * 40 + ["yring"] * 5 + ["zring"]
+    rows = masked_lm.score_texts(spark, frame(spark, [(i, t, "en", 1, "", 0) for i, t in enumerate(texts)])).collect()
+    got = {r["text"]: r["log_probability"] for r in rows}
+    assert len(rows) == len(texts)
+    assert abs(got["xring"] - got["yring"] - np.log(8)) < 1e-6 and abs(got["yring"] - got["zring"] - np.log(5)) < 1e-6
+    assert masked_lm.Classes.for_words(10**9).size > 5 * masked_lm.Classes.for_words(10**7).size
