@@ -24,7 +24,7 @@ from skerry.llm.batches import add_columns, as_bytes, grouped, store, without
 from skerry.llm.window_network import WindowNetwork, windows
 
 VOCABULARY = 100_000  # words whose counts are sent to the executors; the others' are joined
-ROUNDS, STRIDE = 3, 16  # training passes, each over every sixteenth word of all texts
+ROUNDS = 3  # training passes, which share the words of all texts
 SLICE = 32_768  # parameters that are averaged together
 
 
@@ -116,11 +116,16 @@ def word_table(counted: DataFrame) -> tuple[Classes, dict[bytes, int], dict[int,
     return classes, top, {c: n for c, n in totals.items() if n}
 
 
+def places_of(turn: int) -> slice:
+    """The places that a round trains on: every word belongs to one round."""
+    return slice(turn, None, ROUNDS)
+
+
 def train(classes: DataFrame, kinds: Classes) -> np.ndarray:
     """The network's parameters, from rounds in which every partition trains a copy on
     its texts and the copies are averaged by the words they have seen."""
     spark, flat = classes.sparkSession, kinds.network().flat
-    batch_size = max(512, kinds.size // 4)  # an update costs as much as there are classes
+    batch_size = max(512, kinds.size)  # an update costs as much as there are classes
     for turn in range(ROUNDS):
         sent = spark.sparkContext.broadcast(flat)
 
@@ -130,8 +135,7 @@ def train(classes: DataFrame, kinds: Classes) -> np.ndarray:
             for batch in batches:
                 for group in grouped(as_bytes(batch.column(0)), 1_000_000):
                     around, target = windows([np.frombuffer(t, kinds.dtype) for t in group], kinds.size)
-                    # A stride that runs through the texts, shifted in each round.
-                    around, target = around[turn * 5 % STRIDE::STRIDE], target[turn * 5 % STRIDE::STRIDE]
+                    around, target = around[places_of(turn)], target[places_of(turn)]
                     mixed = np.random.default_rng(turn).permutation(len(target))
                     for at in range(0, len(mixed), batch_size):
                         part = mixed[at:at + batch_size]

@@ -204,3 +204,8 @@ def test_rare_words_have_their_own_counts(spark, monkeypatch):
     assert len(rows) == len(texts)
     assert abs(got["xring"] - got["yring"] - np.log(8)) < 1e-6 and abs(got["yring"] - got["zring"] - np.log(5)) < 1e-6
     assert masked_lm.Classes.for_words(10**9).size > 5 * masked_lm.Classes.for_words(10**7).size
+
+
+def test_training_rounds_cover_every_word_once():
+    places = np.concatenate([np.arange(100)[masked_lm.places_of(turn)] for turn in range(masked_lm.ROUNDS)])
+    assert sorted(places) == list(range(100))
