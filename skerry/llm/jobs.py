@@ -1,15 +1,16 @@
 """The operators applied to a folder of tables: functions of (spark, base).
 
-``documents`` has ``doc_id`` and ``text``; ``labels`` marks some documents as toxic.
-Every job reads whole tables and returns one row per document or piece, with short
-digests in place of texts and id lists."""
+``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` marks some
+documents as toxic; ``embeddings`` has ``vec_id`` and ``embedding``. Every job reads whole
+tables. Jobs on documents return one row per document or piece, with short digests in
+place of texts and id lists."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.llm import jaccard_join, line_dedup, masked_lm, packing, personal_data, quality_rules, sentencepiece, token_counts, toxicity
+from skerry.llm import divergence, jaccard_join, line_dedup, masked_lm, packing, personal_data, quality_rules, sentencepiece, token_counts, toxicity, vector_dedup
 from skerry.llm.batches import tokenizer_file
 from skerry.sources.tables import read_table
 
@@ -73,3 +74,13 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
     """Log-probability of each document under a model of all documents."""
     return masked_lm.score_texts(spark, documents(spark, base), keep=["doc_id"])
+
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark each source."""
+    return divergence.audit_sources(spark, read_table(spark, base, "documents", ["lang", "source", "text"]))
+
+
+def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near-duplicate vectors that each vector belongs to."""
+    return vector_dedup.near_duplicate_vectors(spark, read_table(spark, base, "embeddings", ["vec_id", "embedding"]))
