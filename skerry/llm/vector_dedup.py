@@ -25,10 +25,10 @@ TILE_ROWS = 8192  # vectors of a cell that are held in memory at a time, twice
 STRIP = 256  # rows of products that are computed at a time
 
 
-def to_cells(units: DataFrame, centres: np.ndarray, threshold: float) -> DataFrame:
+def to_cells(units: DataFrame, centres: np.ndarray, threshold: float, reach: float) -> DataFrame:
     """A row for each vector in its home cell and in every cell that it visits."""
     width = centres.shape[1]
-    reach = np.linalg.norm(centres[:, None] - centres[None], axis=2) * np.sqrt(max(0.0, 2 - 2 * threshold)) / 2 + 1e-9
+    border = reach * np.linalg.norm(centres[:, None] - centres[None], axis=2) * np.sqrt(max(0.0, 2 - 2 * threshold)) / 2 + 1e-9
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -36,7 +36,7 @@ def to_cells(units: DataFrame, centres: np.ndarray, threshold: float) -> DataFra
                 part = batch.slice(start, STRIP)
                 near = unit_rows(matrix(part["embedding"], width)) @ centres.T
                 home = near.argmax(axis=1)
-                visited = near.max(axis=1, keepdims=True) - near <= reach[home]
+                visited = near.max(axis=1, keepdims=True) - near <= border[home]
                 row, cell = np.nonzero(visited)
                 packed = pa.array([v.tobytes() for v in np.packbits(visited, axis=1)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
@@ -88,7 +88,7 @@ def compare_tiles(tiles: DataFrame, width: int, threshold: float) -> DataFrame:
 
 
 def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.95, cell_rows: int = CELL_ROWS,
-                           fit_rows: int = FIT_ROWS) -> DataFrame:
+                           fit_rows: int = FIT_ROWS, reach: float = 1.0) -> DataFrame:
     """``vec_id, n_links, component_id, kept``: for each row, how many other rows reach
     the threshold (above 0), the smallest id that links lead to, and whether this is its own.
 
@@ -97,7 +97,9 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, threshold: f
     lengths are compared as if the shorter one ended in zeros. Repeated rows are rows of
     their own. An empty table gives no rows; columns besides ``vec_id`` and ``embedding``
     play no part. ``fit_rows`` bounds the sample that the cells are fitted on; the result
-    does not depend on it."""
+    does not depend on it. A ``reach`` below 1 sends fewer vectors to other cells. It saves
+    most where vectors hardly cluster, but can miss a pair whose difference points from
+    one centre to the other (at 0.5: within 60 degrees)."""
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     sound = rows.where(is_finite("embedding") & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull())
     units = store(spark, sound.groupBy("embedding").agg(F.min("vec_id").alias("unit"), F.count("*").alias("copies")), "units")
@@ -105,12 +107,17 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, threshold: f
     k = min(MOST_CELLS, count // cell_rows)
     centres = directions(units, "embedding", width, k, fit_rows, count) if k > 1 else np.zeros((1, width))
 
-    cells = store(spark, to_cells(units, centres, threshold), "cells")
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("tiles"))  # a row per centre
-    tile = F.pmod(F.xxhash64("unit"), F.col("tiles")).cast("int")
+    cells = store(spark, to_cells(units, centres, threshold, reach), "cells")
+    # Tiles hold either residents or visitors; two tiles of visitors have nothing to compare.
+    at_home = F.col("home") == F.col("cell")
+    sizes = cells.groupBy("cell").agg(F.ceil(F.count_if(at_home) / TILE_ROWS).cast("int").alias("own"),  # a row per centre
+                                      F.ceil(F.count_if(~at_home) / TILE_ROWS).cast("int").alias("guest")).where("own > 0")
+    salt = F.xxhash64("unit")
+    tile = F.when(at_home, F.pmod(salt, F.col("own"))).otherwise(F.col("own") + F.pmod(salt, F.greatest("guest", F.lit(1)))).cast("int")
+    last = F.col("own") - 1 + F.when(at_home, F.col("guest")).otherwise(0)
     tiles = (cells.join(F.broadcast(sizes), "cell").withColumn("tile", tile)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-             .withColumns({"first": F.least("tile", "other"), "second": F.greatest("tile", "other")}).drop("tiles", "other"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+             .withColumns({"first": F.least("tile", "other"), "second": F.greatest("tile", "other")}).drop("own", "guest", "other"))
     links = store(spark, compare_tiles(tiles, width, threshold), "vector-links")
 
     roots = connected_components(spark, links.select(F.col("unit").alias("a"), F.col("root").alias("b"))).select(F.col("id").alias("unit"), "root")
