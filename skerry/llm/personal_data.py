@@ -19,10 +19,13 @@ from skerry.llm.batches import without
 from skerry.llm.quality_rules import let
 
 # Formats in the order in which spans with the same start are listed. Possessive
-# repeats match the same text as greedy ones here and need no stack on long runs.
+# repeats match the same text as greedy ones here and need no stack on long runs. If a
+# run of characters doesn't start a match, its later characters don't either: patterns
+# begin at the start of a run or after a match, which keeps them linear on long words.
+RUN_START = r"(?:\G|(?<![A-Za-z0-9._%+-]))"
 FORMATS = {
-    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"[0-9]++(?:\.[0-9]++){3}",
+    "email": RUN_START + r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
@@ -30,9 +33,9 @@ FORMATS = {
 GENERATORS = {
     "secret": r"(?<=[=:][\x20\x22\x27]{0,3})[A-Za-z0-9+/_-]{8,}+",
     # The first way to go on after the site's name stops at the end of a sentence.
-    "contact": r"[A-Za-z0-9._%+-]++\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++"
+    "contact": RUN_START + r"[A-Za-z0-9._%+-]++\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++"
                r"(?:(?:(?:\.|\x20?(?:\(dot\)|\[dot\])\x20?)[A-Za-z0-9-]++)++|(?:\x20?\.\x20?[A-Za-z0-9-]++)++)",
-    "number": r"[0-9(][0-9().\x20/-]{5,}[0-9]",
+    "number": r"(?:\G|(?<![0-9(]))[0-9(][0-9().\x20/-]{5,}[0-9]",
 }
 GUARDS = {"email": "@", "ip": ".", "phone": "+", "secret": r"[=:]", "contact": r"@|\(at\)|\[at\]"}
 KINDS = [*FORMATS, *GENERATORS]
