@@ -48,11 +48,19 @@ def build_session(master: str | None = "local[*]", app: str = "skerry",
     return spark
 
 
+# Rows go to Python workers in batches of at most this size, unless the deployment
+# sets another: the memory of a task must not grow with the length of its texts.
+ARROW_BATCH = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC: stored times are UTC wall times without a zone,
-    and the broker timestamps are converted to them."""
+    and the broker timestamps are converted to them. Bound the batches that
+    Python workers get."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.sparkContext.getConf().get(ARROW_BATCH[0]) is None:
+        spark.conf.set(*ARROW_BATCH)
     ensure_checkpoint_dir(spark)
     return spark
 
