@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from skerry.operators import engagement as eng
+from skerry.operators import influence
 from skerry.sources import tables
 
 # Parameters of the single-hour reports and range reads.
@@ -144,6 +145,11 @@ def most_liked_posts(spark: SparkSession, base: str, k: int = TOP_K) -> DataFram
     return eng.most_liked_posts(hourly_post_stats(spark, base), k)
 
 
+def user_influence(spark: SparkSession, base: str) -> DataFrame:
+    """Every user's influence by who reacts to their posts."""
+    return influence.influence(spark, influence.given_weights(tables.stored_events(spark, base), tables.stored_posts(spark, base)))
+
+
 # --- reference SQL ----------------------------------------------------------
 
 HOUR_BUCKET_SQL = """

@@ -7,8 +7,10 @@ registered under their stored names; the tests run them in DuckDB."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skerry.operators import ratings as rt
+from skerry.operators import recommend, similar, tfidf
 from skerry.sources import tables
 
 SAMPLE_SIZE = 5000
@@ -66,6 +68,30 @@ def training_guard(spark: SparkSession, base: str) -> DataFrame:
     return rt.training_guard(_joined(spark, base))
 
 
+def term_mean_rating(spark: SparkSession, base: str) -> DataFrame:
+    """Mean rating of the rows whose tag holds a word or a pair of neighbouring words,
+    for each of them: a view of the tags beside the weights of the rating model."""
+    pairs = rt.training_pairs(_joined(spark, base), strip=False)
+    terms = tfidf.with_terms(pairs, tfidf.UNIGRAMS_AND_BIGRAMS).select("rating", F.explode(F.array_distinct("terms")).alias("term"))
+    return terms.groupBy("term").agg(F.count("*").alias("row_count"), F.avg("rating").alias("mean_rating"))
+
+
+def similar_movies(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """For every movie the movies most often liked by the same users."""
+    return similar.similar_movies(tables.movie_ratings(spark, base), k)
+
+
+def movie_recommendations(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """For every user the unrated movies with the highest predicted rating."""
+    ratings = tables.movie_ratings(spark, base)
+    return recommend.recommend(spark, ratings, recommend.fit_tastes(spark, ratings), k)
+
+
+def recommendation_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out error of the predicted ratings beside that of the mean rating."""
+    return recommend.holdout_errors(spark, tables.movie_ratings(spark, base))
+
+
 # --- reference SQL ----------------------------------------------------------
 
 _JOIN = """
@@ -123,3 +149,23 @@ SELECT joined_rows, usable_tags, joined_rows >= 100 AND usable_tags >= 50 AS can
               AND regexp_replace(tag, '^{_SPACE}+|{_SPACE}+$', '', 'g') <> '') AS BIGINT) AS usable_tags
   FROM ({_JOIN}))
 """
+
+SIMILAR_MOVIES_SQL = """
+WITH likes AS (SELECT DISTINCT userId, movieId FROM movie_ratings WHERE rating >= 4.0 AND movieId IS NOT NULL),
+n AS (SELECT movieId, count(*) AS users FROM likes GROUP BY movieId),
+pairs AS (SELECT a.movieId, b.movieId AS similar_movie_id, count(*) AS common_users
+          FROM likes a JOIN likes b ON a.userId = b.userId AND a.movieId <> b.movieId GROUP BY ALL),
+scored AS (SELECT p.*, common_users / (x.users + y.users - common_users) AS similarity
+           FROM pairs p JOIN n x ON x.movieId = p.movieId JOIN n y ON y.movieId = p.similar_movie_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY movieId ORDER BY similarity DESC, common_users DESC, similar_movie_id) AS rank FROM scored)
+SELECT movieId, rank, similar_movie_id, common_users, similarity FROM ranked WHERE rank <= 10
+"""
+
+TERM_MEAN_RATING_SQL = r"""
+WITH pairs AS (SELECT r.rating, regexp_extract_all(lower(t.tag), '[\p{L}\p{N}_]{2,}') AS words
+               FROM movie_ratings r JOIN movie_tags t ON r.userId = t.userId AND r.movieId = t.movieId
+               WHERE r.rating IS NOT NULL AND t.tag IS NOT NULL),
+terms AS (SELECT rating, unnest(list_distinct(list_concat(words, list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1])))) AS term
+          FROM pairs)
+SELECT term, count(*) AS row_count, avg(rating) AS mean_rating FROM terms GROUP BY term
+"""
