@@ -9,7 +9,7 @@ Layout under ``root``::
     post_stats/hour_date=<d>/  hourly post facts
     user_stats/hour_date=<d>/  hourly user facts
     leaderboards/              top-k lists per hour
-    _staging/<id>/             intermediate tables of one run
+    _staging/<id>/             intermediate tables, removed when their step ends
 
 Existing event and post tables (``seed_events``, ``seed_posts``) are read in
 place and never rewritten. Every batch writes its own ``batch=<id>`` folder in
@@ -29,6 +29,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -169,16 +171,29 @@ def _by_date(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", "hour_date")
 
 
-def _stage(spark: SparkSession, wh: Warehouse, df: DataFrame, name: str, partitioned: bool = True) -> DataFrame:
-    """Write ``df`` to a staging folder and read it back: the plan is cut
-    there, so later steps and retries never recompute it."""
-    path = wh.staging(name)
-    if partitioned:
-        _by_date(df).write.mode("overwrite").partitionBy("hour_date").parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
-    # The known schema lets an empty stage (no data files) read back as empty.
-    return spark.read.schema(df.schema).parquet(path)
+@contextmanager
+def staging(spark: SparkSession, wh: Warehouse) -> Iterator[Callable[..., DataFrame]]:
+    """Gives a function that writes a table to a staging folder and reads it back: the plan
+    is cut there, so later steps and retries never recompute it. The folders go when the
+    block ends, so the tables must not be used after it."""
+    made = []
+
+    def stage(df: DataFrame, name: str, partitioned: bool = True) -> DataFrame:
+        path = wh.staging(name)
+        made.append(path)
+        if partitioned:
+            _by_date(df).write.partitionBy("hour_date").parquet(path)
+        else:
+            df.write.parquet(path)
+        # The known schema lets an empty stage (no data files) read back as empty.
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield stage
+    finally:
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def _emptied(spark: SparkSession, like: DataFrame, dates: set) -> DataFrame:
@@ -211,23 +226,24 @@ def upsert_facts(spark: SparkSession, wh: Warehouse, name: str, new_rows: DataFr
         clash = existing.join(new.select(*keys), keys, "left_semi")
         if not clash.isEmpty():
             raise KeyConflictError(f"{name}: new rows repeat existing keys; nothing written")
-    staged_new = _stage(spark, wh, new, f"{name}-new")
-    # One value per calendar day: a short list, so it becomes a partition filter and
-    # only those date folders are listed and read.
-    filled = _dates(staged_new)
-    cleared = set() if refreshed is None else _dates(refreshed.select(F.to_date("hour_start").alias("hour_date")))
-    if not filled | cleared:
-        return
-    old = existing.filter(F.col("hour_date").isin(sorted(filled | cleared)))
-    match, gone = (keys, staged_new) if refreshed is None else (["hour_start"], refreshed)
-    kept = old.join(gone.select(*match).distinct(), match, "left_anti")
-    merged = kept.unionByName(staged_new.select(*kept.columns))
-    if cleared - filled:
-        merged = merged.unionByName(_emptied(spark, merged, cleared - filled))
-    # A dynamic overwrite writes the merged dates aside and swaps them in when
-    # the job commits, after every task has read the old rows it keeps.
-    (_by_date(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("hour_date").parquet(path))
+    with staging(spark, wh) as stage:
+        staged_new = stage(new, f"{name}-new")
+        # One value per calendar day: a short list, so it becomes a partition filter and
+        # only those date folders are listed and read.
+        filled = _dates(staged_new)
+        cleared = set() if refreshed is None else _dates(refreshed.select(F.to_date("hour_start").alias("hour_date")))
+        if not filled | cleared:
+            return
+        old = existing.filter(F.col("hour_date").isin(sorted(filled | cleared)))
+        match, gone = (keys, staged_new) if refreshed is None else (["hour_start"], refreshed)
+        kept = old.join(gone.select(*match).distinct(), match, "left_anti")
+        merged = kept.unionByName(staged_new.select(*kept.columns))
+        if cleared - filled:
+            merged = merged.unionByName(_emptied(spark, merged, cleared - filled))
+        # A dynamic overwrite writes the merged dates aside and swaps them in when
+        # the job commits, after every task has read the old rows it keeps.
+        (_by_date(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("hour_date").parquet(path))
 
 
 def full_refresh(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -237,10 +253,11 @@ def full_refresh(spark: SparkSession, wh: Warehouse) -> DataFrame:
     events, posts = wh.events(spark), wh.posts(spark)
     post_new = eng.hourly_post_stats(events).withColumn("hour_date", F.to_date("hour_start"))
     user_new = eng.hourly_user_stats(events, posts).withColumn("hour_date", F.to_date("hour_start"))
-    staged_posts = _stage(spark, wh, post_new, "post_stats-full")
-    staged_users = _stage(spark, wh, user_new, "user_stats-full")
-    for name, staged in (("post_stats", staged_posts), ("user_stats", staged_users)):
-        _publish(spark, wh, name, staged)
+    with staging(spark, wh) as stage:
+        staged_posts = stage(post_new, "post_stats-full")
+        staged_users = stage(user_new, "user_stats-full")
+        for name, staged in (("post_stats", staged_posts), ("user_stats", staged_users)):
+            _publish(spark, wh, name, staged)
     return wh.user_stats(spark)
 
 
@@ -340,16 +357,17 @@ def refresh_hours(spark: SparkSession, wh: Warehouse, hours: DataFrame) -> None:
     The hours' overall time range is applied as a plain range predicate, which
     reaches the Parquet scans and skips row groups outside it; the exact hour
     list then keeps only rows of the listed hours."""
-    hours = _stage(spark, wh, hours.select("hour_start"), "hours", partitioned=False)
-    span = hours.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
-    if span["lo"] is None:
-        return
-    lo, hi = span["lo"], span["hi"] + dt.timedelta(hours=1)
-    events, posts = wh.events(spark), wh.posts(spark)
-    ev = eng.restrict_to_hours(events.filter(in_range("created_at", lo, hi)), hours)
-    po = eng.restrict_to_hours(posts.filter(in_range("created_at", lo, hi)), hours)
-    upsert_facts(spark, wh, "post_stats", eng.hourly_post_stats(ev), POST_KEYS, refreshed=hours)
-    upsert_facts(spark, wh, "user_stats", eng.hourly_user_stats(ev, po, authors=posts), USER_KEYS, refreshed=hours)
+    with staging(spark, wh) as stage:
+        hours = stage(hours.select("hour_start"), "hours", partitioned=False)
+        span = hours.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
+        if span["lo"] is None:
+            return
+        lo, hi = span["lo"], span["hi"] + dt.timedelta(hours=1)
+        events, posts = wh.events(spark), wh.posts(spark)
+        ev = eng.restrict_to_hours(events.filter(in_range("created_at", lo, hi)), hours)
+        po = eng.restrict_to_hours(posts.filter(in_range("created_at", lo, hi)), hours)
+        upsert_facts(spark, wh, "post_stats", eng.hourly_post_stats(ev), POST_KEYS, refreshed=hours)
+        upsert_facts(spark, wh, "user_stats", eng.hourly_user_stats(ev, po, authors=posts), USER_KEYS, refreshed=hours)
 
 
 def ingest_and_refresh(spark: SparkSession, wh: Warehouse, messages: DataFrame,
