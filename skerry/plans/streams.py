@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skerry.plans import warehouse as whm
 from skerry.session import work_dir
 from skerry.sources import tables
-from skerry.streaming import ingest, post_stats, source
+from skerry.streaming import ingest, post_stats, sessions, source
 
 
 def event_stream_source(spark: SparkSession, base: str) -> DataFrame:
@@ -41,3 +41,9 @@ def stream_hourly_user_stats(spark: SparkSession, base: str) -> DataFrame:
     ingest.run_ingest(spark, wh, tables.table_path(base, "feed_messages"),
                       min_partitions=spark.sparkContext.defaultParallelism, refresh_facts=True)
     return wh.user_stats(spark)
+
+
+def stream_user_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the topic and keep every user's activity sessions current; return them."""
+    return sessions.run_sessions(spark, work_dir(spark, "stream-sessions"), tables.table_path(base, "feed_messages"),
+                                 min_partitions=spark.sparkContext.defaultParallelism)
