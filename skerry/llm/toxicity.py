@@ -62,16 +62,17 @@ def document_features(words: Iterable[str]) -> set[str]:
 def select_features(words: list[tuple[str, ...]], grades: np.ndarray, most: int) -> list[str]:
     """The features that tell grade 0 from the others: far more frequent in the others,
     and found in at least a hundredth of them, so that chance words stay out."""
-    toxic, clean = Counter(), Counter()
-    for distinct, grade in zip(words, grades.tolist()):
-        (toxic if grade else clean).update(document_features(distinct))
     n_toxic, n_clean = max((grades > 0).sum(), 1), max((grades == 0).sum(), 1)
+    marked = list(zip(words, (grades > 0).tolist()))
+    toxic = Counter(f for distinct, is_toxic in marked if is_toxic for f in document_features(distinct))
+    toxic = {f: n for f, n in toxic.items() if n >= max(3, n_toxic / 100)}
+    # Only these are counted in clean texts, which have far more features.
+    clean = Counter(f for distinct, is_toxic in marked if not is_toxic for f in document_features(distinct) if f in toxic)
     worth = {}
     for feature, count in toxic.items():
-        if count >= max(3, n_toxic / 100):
-            odds = np.log((count + 0.5) / n_toxic) - np.log((clean[feature] + 0.5) / n_clean)
-            if odds > 2:
-                worth[feature] = odds * np.sqrt(count)
+        odds = np.log((count + 0.5) / n_toxic) - np.log((clean[feature] + 0.5) / n_clean)
+        if odds > 2:
+            worth[feature] = odds * np.sqrt(count)
     return sorted(worth, key=lambda f: (-worth[f], f))[:most]
 
 
