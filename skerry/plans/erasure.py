@@ -75,6 +75,11 @@ def erase_users(spark: SparkSession, wh: Warehouse, users: DataFrame) -> Warehou
         if rejected is not None:
             _delete(spark, wh, stage, "quarantine", rejected, named_in(rejected, users))
 
+        for name, rows in (("events", appended), ("announcements", announced), ("quarantine", rejected)):
+            # Batches that a merged one covers are not read any more, but may hold a user.
+            for batch in wh.batches(spark, name)[1]:
+                rows.limit(0).drop("batch").write.mode("overwrite").parquet(join_path(wh.path(name), f"batch={batch}"))
+
         seeds = {}
         for field, key in (("seed_events", "user_id"), ("seed_posts", "author_id")):
             path = getattr(wh, field)

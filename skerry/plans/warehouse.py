@@ -16,7 +16,8 @@ place and never rewritten. Every batch writes its own ``batch=<id>`` folder in
 overwrite mode, so a replayed batch replaces its earlier attempt instead of
 adding rows. Posts are resolved when read: the first announcement per post id
 in (partition, offset) order wins unless the id is already stored, so the
-result does not depend on the order batches arrived in.
+result does not depend on the order batches arrived in. A stream merges its old
+batches (``skerry.streaming.compaction``); readers skip what a merged batch covers.
 
 Fact tables are partitioned by the date of ``hour_start``. An upsert stages
 the new rows, then rewrites only the dates they touch (dynamic partition
@@ -28,6 +29,7 @@ updated before the other, and rerunning the same step repairs that.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -62,6 +64,17 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def stream_batch(first: int, last: int | None = None) -> str:
+    """The name of a stream's batch, or of one merged from a range of them."""
+    return f"stream-{first:012d}" + ("" if last is None else f"-to-{last:012d}")
+
+
+def span_of(batch: str) -> tuple[int, int] | None:
+    """The first and last batch id that a stream's batch holds; None for other batches."""
+    found = re.fullmatch(r"stream-(\d{12})(?:-to-(\d{12}))?", batch)
+    return found and (int(found[1]), int(found[2] or found[1]))
+
+
 @dataclass(frozen=True)
 class Warehouse:
     root: str
@@ -76,8 +89,25 @@ class Warehouse:
 
     # --- stored rows -------------------------------------------------------
 
+    def batches(self, spark: SparkSession, name: str) -> tuple[list[str], list[str]]:
+        """The stored batches of a table that count, and those that a merged one covers."""
+        root = spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        found = [f.getPath().getName() for f in files.listStatus(root)] if files.exists(root) else []
+        names = sorted(f.removeprefix("batch=") for f in found if f.startswith("batch="))
+        spans = [s for s in map(span_of, names) if s]
+        covered = {n for n in names if (own := span_of(n)) and any(s != own and s[0] <= own[0] and own[1] <= s[1] for s in spans)}
+        return [n for n in names if n not in covered], sorted(covered)
+
+    def appended(self, spark: SparkSession, name: str) -> DataFrame | None:
+        """The rows of all batches of a table; None without any."""
+        live, covered = self.batches(spark, name)
+        if not covered:
+            return read_if_exists(spark, self.path(name))
+        return spark.read.option("basePath", self.path(name)).parquet(*[join_path(self.path(name), f"batch={b}") for b in live])
+
     def appended_events(self, spark: SparkSession) -> DataFrame | None:
-        return read_if_exists(spark, self.path("events"))
+        return self.appended(spark, "events")
 
     def events(self, spark: SparkSession) -> DataFrame:
         """All stored reactions: the seed table plus every appended batch."""
@@ -96,7 +126,7 @@ class Warehouse:
         return out
 
     def announcements(self, spark: SparkSession) -> DataFrame | None:
-        return read_if_exists(spark, self.path("announcements"))
+        return self.appended(spark, "announcements")
 
     def seed_post_table(self, spark: SparkSession) -> DataFrame:
         if self.seed_posts:
@@ -114,7 +144,7 @@ class Warehouse:
         return msg.insert_posts(stored, ann)
 
     def quarantine(self, spark: SparkSession) -> DataFrame | None:
-        return read_if_exists(spark, self.path("quarantine"))
+        return self.appended(spark, "quarantine")
 
     # --- fact tables -------------------------------------------------------
 
