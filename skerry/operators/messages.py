@@ -10,6 +10,7 @@ code generation, and bad messages become rows with a reason instead of errors.
 from __future__ import annotations
 
 import itertools
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,18 +45,18 @@ def decode_messages(msgs: DataFrame) -> DataFrame:
 # The fields that are read from a message. A JSON string gives its value; any other
 # value gives its JSON text.
 FIELDS = "struct<event_type:string,user_id:string,post_id:string,timestamp:string>"
-END = "~end"
 
 
 def json_object(text: Column) -> Column:
     """The fields of a text that is exactly one JSON object, else null.
 
     The text is read as the first of two array elements, with a known one behind it:
-    anything after the object, or a second one, moves or breaks that element. Of a
-    repeated key the last value counts."""
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"event_type":"{END}"}}]')), f"array<{FIELDS}>",
+    anything after the object, or a second one, moves or breaks that element. Its name is
+    random, so that no message can bring it along. Of a repeated key the last value counts."""
+    end = uuid.uuid4().hex
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"event_type":"{end}"}}]')), f"array<{FIELDS}>",
                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.when((F.size(pair) == 2) & (F.get(pair, 1)["event_type"] == END), F.get(pair, 0))
+    return F.when((F.size(pair) == 2) & (F.get(pair, 1)["event_type"] == end), F.get(pair, 0))
 
 
 def parse_messages(msgs: DataFrame, keep_raw: bool = False, metrics_name: str | None = None) -> DataFrame:

@@ -199,3 +199,13 @@ def test_exactly_one_json_object(spark):
     rows = spark.createDataFrame([(t,) for t in [*accepted, *refused]], "t string").select("t", msg.json_object(F.col("t")).alias("v")).collect()
     assert {r.t: r.v and r.v.event_type for r in rows} == accepted | dict.fromkeys(refused)
     assert spark.range(1).select(parse_iso_time(F.lit("0000-01-01")).isNull(), parse_iso_time(F.lit("0001-01-01T00:30:00+01:00")).isNull()).first() == (True, True)
+
+
+def test_nothing_can_follow_the_object(spark):
+    """Made-up messages that try to look like the end of the text."""
+    good = '{"event_type":"like","user_id":"u","post_id":"p"}'
+    texts = [good, good + ' {"event_type":"~end"}', good + ',{"event_type":"~end"}] {}', good + ',{"event_type":"like"}']
+    rows = spark.createDataFrame([(0, i, None, t.encode()) for i, t in enumerate(texts)],
+                                 "partition int, offset long, timestamp timestamp, value binary")
+    reasons = {r.offset: r.reject_reason for r in msg.validate(msg.parse_messages(rows)).collect()}
+    assert reasons == {0: None, 1: "malformed", 2: "malformed", 3: "malformed"}
