@@ -15,6 +15,7 @@ from itertools import groupby
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
@@ -51,10 +52,13 @@ class PrefixTableBpe:
         for piece in self.ids:
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        # No piece has a space behind another character or holds a line feed among
-        # others, so words and line feeds can be encoded on their own.
-        apart = not any(SPACE in p.lstrip(SPACE) or ("\n" in p and len(p) > 1) for p in self.ids)
-        self.units = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n" if apart else r"(?s).+")
+        self.packed = {p: np.int32(i).astype("<i4").tobytes() for p, i in self.ids.items()}
+        # A text can be cut wherever no piece reaches over the cut: the finest of these
+        # ways that leaves every piece whole is used.
+        letters = re.escape("".join(sorted({c for p in self.ids for c in p if c.isalpha()})))
+        ways = [f"{SPACE}*[{letters}]+|{SPACE}*[^{letters}{SPACE}\n]+|{SPACE}+|\n",
+                f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n", r"(?s).+"]
+        self.units = next(w for w in map(re.compile, ways) if all(map(w.fullmatch, self.ids)))
         self.compatible: dict[tuple[str, str], bool] = {}
         self.memo: dict[str, bytes] = {}
 
@@ -70,25 +74,20 @@ class PrefixTableBpe:
         return parts
 
     def fits(self, left: str, right: str) -> bool:
-        known = self.compatible.get((left, right))
-        if known is None:
-            known = self.compatible[left, right] = self.merge(left + right) == [left, right]
-        return known
+        found = self.compatible[left, right] = self.merge(left + right) == [left, right]
+        return found
 
     def tokens(self, word: str) -> list[str]:
         """The word's pieces; a character without a piece stands for itself."""
-        last: list[str] = [""] * (len(word) + 1)
-        ending: list[list[str]] = [[] for _ in word]
+        last = ["", *word]
+        settled, compatible = -1, self.compatible.get
+        # At each character the automaton names the longest piece first.
         for end, piece in self.automaton.iter(word):
-            ending[end].append(piece)
-        for end, pieces in enumerate(ending, 1):
-            for piece in sorted(pieces, key=len, reverse=True):
-                start = end - len(piece)
-                if start == 0 or self.fits(last[start], piece):
-                    last[end] = piece
-                    break
-            else:
-                last[end] = word[end - 1]
+            if end != settled:
+                start = end + 1 - len(piece)
+                fits = start == 0 or compatible((last[start], piece))
+                if fits or (fits is None and self.fits(last[start], piece)):
+                    last[end + 1], settled = piece, end
         found, end = [], len(word)
         while end:
             found.append(last[end])
@@ -96,11 +95,8 @@ class PrefixTableBpe:
         return found[::-1]
 
     def word_ids(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.tokens(word):
-            known = self.ids.get(piece)
-            ids.extend([known] if known is not None else [self.byte_ids[b] for b in piece.encode()])
-        return np.array(ids, "<i4").tobytes()
+        return b"".join([self.packed.get(piece) or np.array([self.byte_ids[b] for b in piece.encode()], "<i4").tobytes()
+                         for piece in self.tokens(word)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts as little-endian int32 bytes."""
@@ -168,7 +164,8 @@ def decode(df: DataFrame, model: str, keep: list[str] | None = None) -> DataFram
     """``df`` with ``decoded``: the text of ``ids``. Null ids give an empty text. A
     column named ``decoded`` is replaced."""
     def make(ids: pa.Array) -> list[pa.Array]:
-        bpe = load_bpe(model)
-        return [pa.array([bpe.decode(i.as_py() or []) for i in ids], pa.string())]
+        bpe, flat = load_bpe(model), ids.flatten().to_numpy()
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()).tolist()
+        return [pa.array([bpe.decode(flat[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.string())]
 
     return add_columns(df, [T.StructField("decoded", T.StringType())], ["ids"], make, keep)
