@@ -59,6 +59,16 @@ def json_object(text: Column) -> Column:
     return F.when((F.size(pair) == 2) & (F.get(pair, 1)["event_type"] == end), F.get(pair, 0))
 
 
+def as_written(field: str, value: Column, text: Column) -> Column:
+    """``value``, or the number as the message writes it. The JSON parser gives numbers
+    such as ``1.50``, ``1e3`` or ``-0`` in another form of equal value."""
+    number = r"^-?(?:0|[0-9]+\.[0-9]+(?:E-?[0-9]+)?)$"
+    written = F.try_element_at(F.regexp_extract_all(
+        text, F.lit(rf'(?<!\\)"{field}"[ \t\n\r]*+:[ \t\n\r]*+(-?[0-9][0-9.eE+-]*+)'), F.lit(1)), F.lit(-1))
+    return F.when(value.rlike(number), F.when(written.try_cast("double") == value.try_cast("double"), written)
+                  .otherwise(value)).otherwise(value)
+
+
 def parse_messages(msgs: DataFrame, keep_raw: bool = False, metrics_name: str | None = None) -> DataFrame:
     """Envelope plus the parsed fields, the event time and a reject reason.
 
@@ -83,9 +93,7 @@ def parse_messages(msgs: DataFrame, keep_raw: bool = False, metrics_name: str |
     fields = staged.select(
         *ENVELOPE, "timestamp", *raw,
         malformed.alias("_malformed"),
-        v["event_type"].alias("event_type"),
-        v["user_id"].alias("user_id"),
-        v["post_id"].alias("post_id"),
+        *[as_written(name, v[name], F.col("_text")).alias(name) for name in ("event_type", "user_id", "post_id")],
         v["timestamp"].alias("_ts_text"))
     # Each stage is its own projection; the optimizer keeps them apart rather
     # than repeat the JSON parse and the time parse in every later use.

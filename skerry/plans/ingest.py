@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skerry.operators import messages as msg
 from skerry.plans import warehouse
-from skerry.session import join_path, work_dir
+from skerry.session import join_path, stored, work_dir
 from skerry.sources import tables, topic
 
 SAMPLE_SIZE = 100
@@ -36,9 +36,12 @@ def event_validate(spark: SparkSession, base: str, quarantine: str | None = None
     """A reject reason (or null) for every message; rejected messages, with
     their raw bytes and reason, are written to a quarantine table."""
     parsed = msg.parse_messages(_messages(spark, base), keep_raw=True)
+    # Stored once, so that the topic is parsed once; accepted messages keep no bytes there.
+    raw = [F.when(F.col("reject_reason").isNotNull(), F.col(c)).alias(c) for c in ("timestamp", "key", "value")]
+    judged = stored(spark, parsed.select(*msg.ENVELOPE, *raw, "reject_reason"), "validated")
     quarantine = quarantine or join_path(work_dir(spark, "quarantine"), "quarantine")
-    msg.rejected(parsed).write.mode("overwrite").parquet(quarantine)
-    return msg.validate(parsed)
+    msg.rejected(judged).write.mode("overwrite").parquet(quarantine)
+    return msg.validate(judged)
 
 
 def event_timestamp(spark: SparkSession, base: str) -> DataFrame:

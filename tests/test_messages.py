@@ -209,3 +209,20 @@ def test_nothing_can_follow_the_object(spark):
                                  "partition int, offset long, timestamp timestamp, value binary")
     reasons = {r.offset: r.reject_reason for r in msg.validate(msg.parse_messages(rows)).collect()}
     assert reasons == {0: None, 1: "malformed", 2: "malformed", 3: "malformed"}
+
+
+def test_numbers_keep_their_text(spark):
+    """Made-up ids in forms of a number that a parser would rewrite."""
+    texts = ["1.50", "1e3", "-0", "12E-1", "7", "0.10", "1.0", '"1.50"', '"-0"', "true", "123456789012345678901"]
+    values = [f'{{"post_id" : {t},"note":"\\"post_id\\":2.50","event_type":"like","user_id":"u"}}'.encode() for t in texts]
+    rows = {r.offset: r.post_id for r in msg.parse_messages(_envelopes(spark, values)).collect()}
+    assert [rows[i] for i in range(len(texts))] == [t.strip('"') for t in texts]
+
+
+def test_validation_fills_the_quarantine(spark, odd, tmp_path):
+    judged = ingest.event_validate(spark, odd, str(tmp_path / "quarantine"))
+    rejected = spark.read.parquet(str(tmp_path / "quarantine"))
+    raw = ingest._messages(spark, odd).join(judged.where("reject_reason is not null"), ["partition", "offset"])
+    columns = ["partition", "offset", "timestamp", "key", "value", "reject_reason"]
+    assert rejected.count() > 0
+    assert sorted(map(str, rejected.select(*columns).collect())) == sorted(map(str, raw.select(*columns).collect()))
