@@ -3,7 +3,7 @@ quarantine for rejected messages, and the hourly post and user fact tables.
 
 Layout under ``root``::
 
-    events/batch=<id>/         reactions appended by ingest batches
+    events/batch=<id>/         reactions appended by ingest batches, in order of time
     announcements/batch=<id>/  new-post messages (resolved to posts on read)
     quarantine/batch=<id>/     rejected messages with their reason
     post_stats/hour_date=<d>/  hourly post facts
@@ -29,13 +29,15 @@ updated before the other, and rerunning the same step repairs that.
 from __future__ import annotations
 
 import datetime as dt
+import operator
 import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -64,6 +66,18 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def on_days(day: Column, days: set[dt.date]) -> Column:
+    """Whether ``day`` is one of these, as ranges of neighbouring days: a scan compares
+    ranges with the smallest and largest value of each file and page."""
+    runs: list[list[dt.date]] = []
+    for one in sorted(days):
+        if runs and one - runs[-1][1] == dt.timedelta(days=1):
+            runs[-1][1] = one
+        else:
+            runs.append([one, one])
+    return reduce(operator.or_, [day.between(first, last) for first, last in runs], F.lit(False))
+
+
 def stream_batch(first: int, last: int | None = None) -> str:
     """The name of a stream's batch, or of one merged from a range of them."""
     return f"stream-{first:012d}" + ("" if last is None else f"-to-{last:012d}")
@@ -109,13 +123,17 @@ class Warehouse:
     def appended_events(self, spark: SparkSession) -> DataFrame | None:
         return self.appended(spark, "events")
 
-    def events(self, spark: SparkSession) -> DataFrame:
-        """All stored reactions: the seed table plus every appended batch."""
+    def events(self, spark: SparkSession, days: set[dt.date] | None = None) -> DataFrame:
+        """All stored reactions: the seed table plus every appended batch. With ``days``,
+        those of other days are left out, and little of the appended batches is read."""
         parts = []
         if self.seed_events:
             parts.append(spark.read.parquet(self.seed_events).select(*EVENT_COLUMNS))
         appended = self.appended_events(spark)
         if appended is not None:
+            # Parquet scans skip data by dates, but not by times without a zone.
+            if days is not None and "event_date" in appended.columns:
+                appended = appended.filter(F.col("event_date").isNull() | on_days(F.col("event_date"), days))
             parts.append(appended.select(*EVENT_COLUMNS))
         if not parts:
             return spark.createDataFrame([], "event_type string, user_id string, post_id string, "
@@ -123,7 +141,7 @@ class Warehouse:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        return out if days is None else out.filter(on_days(F.to_date("created_at"), days))
 
     def announcements(self, spark: SparkSession) -> DataFrame | None:
         return self.appended(spark, "announcements")
@@ -184,8 +202,8 @@ def store_batch(spark: SparkSession, wh: Warehouse, messages: DataFrame, batch_i
     parsed = msg.parse_messages(messages, keep_raw=True).persist()
     try:
         good = msg.accepted(parsed)
-        (msg.reactions(good).select("partition", "offset", *EVENT_COLUMNS)
-         .write.mode("overwrite").parquet(join_path(wh.path("events"), f"batch={batch_id}")))
+        (msg.reactions(good).select("partition", "offset", *EVENT_COLUMNS, F.to_date("created_at").alias("event_date"))
+         .sortWithinPartitions("created_at").write.mode("overwrite").parquet(join_path(wh.path("events"), f"batch={batch_id}")))
         (msg.announcements(good)
          .write.mode("overwrite").parquet(join_path(wh.path("announcements"), f"batch={batch_id}")))
         (msg.rejected(parsed).write.mode("overwrite").parquet(join_path(wh.path("quarantine"), f"batch={batch_id}")))
@@ -384,18 +402,16 @@ def affected_hours(spark: SparkSession, wh: Warehouse, batch_id: str) -> DataFra
 def refresh_hours(spark: SparkSession, wh: Warehouse, hours: DataFrame) -> None:
     """Recompute and replace the facts of the given hours in both tables.
 
-    The hours' overall time range is applied as a plain range predicate, which
-    reaches the Parquet scans and skips row groups outside it; the exact hour
-    list then keeps only rows of the listed hours."""
+    Only the days of these hours are read from the appended batches, so one reaction that
+    is a year late costs two days, not a year. The exact hours are then picked by a join."""
     with staging(spark, wh) as stage:
         hours = stage(hours.select("hour_start"), "hours", partitioned=False)
-        span = hours.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
-        if span["lo"] is None:
+        days = _dates(hours.where("hour_start is not null").select(F.to_date("hour_start").alias("hour_date")))
+        if not days:
             return
-        lo, hi = span["lo"], span["hi"] + dt.timedelta(hours=1)
-        events, posts = wh.events(spark), wh.posts(spark)
-        ev = eng.restrict_to_hours(events.filter(in_range("created_at", lo, hi)), hours)
-        po = eng.restrict_to_hours(posts.filter(in_range("created_at", lo, hi)), hours)
+        posts = wh.posts(spark)
+        ev = eng.restrict_to_hours(wh.events(spark, days), hours)
+        po = eng.restrict_to_hours(posts.filter(on_days(F.to_date("created_at"), days)), hours)
         upsert_facts(spark, wh, "post_stats", eng.hourly_post_stats(ev), POST_KEYS, refreshed=hours)
         upsert_facts(spark, wh, "user_stats", eng.hourly_user_stats(ev, po, authors=posts), USER_KEYS, refreshed=hours)
 

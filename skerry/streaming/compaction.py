@@ -64,7 +64,13 @@ class Compactor:
         if parts == [merged]:
             return
         folders, aside = [self._folder(table, b) for b in parts], self.wh.staging(f"merged-{table}")
-        self.spark.read.parquet(*folders).hint("rebalance").write.parquet(aside)
+        rows = self.spark.read.parquet(*folders)
+        if "event_date" in rows.columns:
+            # Days stay together, so that readers can skip the others.
+            rows = rows.hint("rebalance", "event_date").sortWithinPartitions("created_at")
+        else:
+            rows = rows.hint("rebalance")
+        rows.write.parquet(aside)
         (source, files), (target, _) = self._path(aside), self._path(self._folder(table, merged))
         if not files.rename(source, target):
             raise RuntimeError(f"could not move {aside} to {target}")

@@ -1,6 +1,7 @@
 """Warehouse maintenance: refreshes, upserts, incremental hours and ingest."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -13,6 +14,7 @@ from skerry.plans import warehouse as whm
 from skerry.plans.ingest import topic_reactions
 from skerry.sources import tables, topic
 from tests.compare import spark_rows
+from tests.test_plans import plan
 
 
 def _fresh(spark, seed_events=None, seed_posts=None):
@@ -135,3 +137,26 @@ def test_a_failed_publish_leaves_the_old_table(spark, tmp_path):
     assert wh.post_stats(spark).count() == 2
     whm._publish(spark, wh, "post_stats", new)
     assert [tuple(r) for r in wh.post_stats(spark).collect()] == [(d2, "p", 6, 6)]
+
+
+def test_a_late_reaction_reads_only_its_day(spark, tmp_path):
+    """Made-up reactions on 400 days; one more arrives a year late."""
+    wh = whm.Warehouse(str(tmp_path / "wh"))
+    first = dt.datetime(2024, 1, 1, 10)
+
+    def messages(days, user):
+        texts = [json.dumps({"event_type": "like", "user_id": user, "post_id": "p",
+                             "timestamp": (first + dt.timedelta(days=d)).isoformat()}) for d in days]
+        return spark.createDataFrame([(0, i, first, None, t.encode()) for i, t in enumerate(texts)],
+                                     "partition int, offset long, timestamp timestamp, key binary, value binary")
+
+    for n in range(4):
+        whm.store_batch(spark, wh, messages(range(n * 100, n * 100 + 100), "u"), f"b{n}")
+    whm.full_refresh(spark, wh)
+    whm.ingest_and_refresh(spark, wh, messages([3, 399], "late"), "b4")
+    assert spark_rows(wh.user_stats(spark)) == spark_rows(eng.hourly_user_stats(wh.events(spark), wh.posts(spark)))
+    some = wh.events(spark, {first.date() + dt.timedelta(days=d) for d in (3, 4, 399)})
+    assert some.count() == 5
+    pushed = [line for line in plan(some).splitlines() if line.startswith("PushedFilters")]
+    assert pushed and all("GreaterThanOrEqual(event_date,2024-01-04)" in line and "LessThanOrEqual(event_date,2024-01-05)" in line
+                          for line in pushed)
