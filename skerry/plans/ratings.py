@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.operators import ratings as rt
-from skerry.operators import recommend, similar, tfidf
+from skerry.operators import fair_scores, history, recommend, similar, tfidf
 from skerry.sources import tables
 
 SAMPLE_SIZE = 5000
@@ -92,6 +92,16 @@ def recommendation_errors(spark: SparkSession, base: str) -> DataFrame:
     return recommend.holdout_errors(spark, tables.movie_ratings(spark, base))
 
 
+def fair_movie_scores(spark: SparkSession, base: str, penalty: float = 5.0) -> DataFrame:
+    """Every movie's score, corrected for how generous or harsh its raters are."""
+    return fair_scores.fair_scores(spark, tables.movie_ratings(spark, base), penalty)
+
+
+def rating_history_features(spark: SparkSession, base: str) -> DataFrame:
+    """Every rating with what was known about its user and movie just before it."""
+    return history.rating_history(tables.movie_ratings(spark, base), tables.movie_tags(spark, base))
+
+
 # --- reference SQL ----------------------------------------------------------
 
 _JOIN = """
@@ -169,3 +179,15 @@ terms AS (SELECT rating, unnest(list_distinct(list_concat(words, list_transform(
           FROM pairs)
 SELECT term, count(*) AS row_count, avg(rating) AS mean_rating FROM terms GROUP BY term
 """
+
+RATING_HISTORY_FEATURES_SQL = """
+WITH r AS (SELECT * FROM movie_ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL AND timestamp IS NOT NULL),
+t AS (SELECT * FROM movie_tags WHERE movieId IS NOT NULL AND tag IS NOT NULL AND timestamp IS NOT NULL)
+SELECT userId, movieId, rating, timestamp,
+       (SELECT count(*) FROM r o WHERE o.userId = r.userId AND o.timestamp < r.timestamp) AS user_count,
+       (SELECT avg(o.rating) FROM r o WHERE o.userId = r.userId AND o.timestamp < r.timestamp) AS user_mean,
+       (SELECT count(*) FROM r o WHERE o.movieId = r.movieId AND o.timestamp < r.timestamp) AS movie_count,
+       (SELECT avg(o.rating) FROM r o WHERE o.movieId = r.movieId AND o.timestamp < r.timestamp) AS movie_mean,
+       (SELECT count(*) FROM t o WHERE o.movieId = r.movieId AND o.timestamp < r.timestamp) AS movie_tag_count
+FROM r
+"""
