@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skerry.plans import warehouse as whm
 from skerry.session import work_dir
 from skerry.sources import tables
-from skerry.streaming import ingest, post_stats, sessions, source
+from skerry.streaming import ingest, notifications, post_stats, sessions, source
 
 
 def event_stream_source(spark: SparkSession, base: str) -> DataFrame:
@@ -47,3 +47,9 @@ def stream_user_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Stream the topic and keep every user's activity sessions current; return them."""
     return sessions.run_sessions(spark, work_dir(spark, "stream-sessions"), tables.table_path(base, "feed_messages"),
                                  min_partitions=spark.sparkContext.defaultParallelism)
+
+
+def stream_notifications(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the topic and tell authors once who reacted to their posts; return the notifications."""
+    return notifications.run_notifications(spark, work_dir(spark, "stream-notifications"), tables.table_path(base, "feed_messages"),
+                                           tables.stored_posts(spark, base), min_partitions=spark.sparkContext.defaultParallelism)
