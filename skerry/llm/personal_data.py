@@ -2,7 +2,9 @@
 
 Loose patterns propose candidate spans, which may overlap. Gradient-boosted trees
 judge each by its format and the words before it, and a calibrated threshold selects.
-Spans that are personal by a known format or by the words before them always count.
+There are no labels for personal data, so a rule gives weak ones. Texts seldom hold all
+the ways to write a number, an address or a secret; the trees also see the sampled texts
+with theirs written in other ways.
 The trees are fitted by MLlib and compiled into a column expression, so that finding
 and redacting is one projection of built-in functions over the texts."""
 
@@ -41,7 +43,7 @@ GUARDS = {"email": "@", "ip": ".", "phone": "+", "secret": r"[=:]", "contact": r
 KINDS = [*FORMATS, *GENERATORS]
 # Marks around matches: private characters that no pattern matches.
 OPEN, CLOSE, OTHER = "\ue000", "\ue001", "\ue002"
-FEATURES = ["digits", "letters", "others", "luhn", "at_sign", "plus", "dots", "named_secret", "named_contact", "named_phone", "spelled_address"]
+FEATURES = ["digits", "letters", "others", "luhn", "at_sign", "plus", "dots", "named_secret", "named_phone", "date", "spelled_address"]
 # A word for a phone at the end of the text before a number, and dates, which are none.
 PHONE_WORD = (r"\b(?:tel|(?:tele)?phone|t[eé]l[eé]phone|telefon|tel[eé]fono|call|fax|cell|mobile?|m[oó]vil|handy)(?:nummer)?\b[^a-z0-9]*"
               r"(?:(?:no|nr|number|us|me|now|at|on|is)\b[^a-z0-9]*){0,3}$")
@@ -111,8 +113,8 @@ def features(found: Column) -> list[Column]:
     value, before = found["value"], F.lower(found["before"])
     number = [F.length(digits_of(value)), F.length(F.regexp_replace(value, "[^A-Za-z]", "")), F.length(F.regexp_replace(value, "[A-Za-z0-9]", "")),
               passes_luhn(value), value.rlike(r"@|\(at\)|\[at\]"), F.startswith(value, F.lit("+")) | F.endswith(before, F.lit("+")),
-              F.length(F.regexp_replace(value, r"[^.]", "")), before.rlike(r"token|passw|pwd|secret|key"), before.rlike(r"tel|phone|call|fax|mobil|mail|contact"),
-              is_named_phone(found), is_spelled_address(value)]
+              F.length(F.regexp_replace(value, r"[^.]", "")), before.rlike(r"token|passw|pwd|secret|key"), before.rlike(PHONE_WORD),
+              value.rlike(DATE), is_spelled_address(value)]
     return [n.cast("double") for n in number]
 
 
@@ -150,6 +152,23 @@ def plain(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), OPEN + CLOSE, OTHER + OTHER)
 
 
+# Other ways to write what texts hold, and values that only look alike.
+PHONE = r"\+[0-9]{1,3}\x20?\(?([0-9]{2,4})\)?[\x20.-]?([0-9]{2,4})[\x20.-]?([0-9]{2,})"
+EMAIL = RUN_START + r"([A-Za-z0-9._%+-]++)@([A-Za-z0-9-]++)\.([A-Za-z0-9-]++)"
+SECRET_NAME = r"(?i)(?:api_?key|token|password|secret)(?=[\x20]?[=:])"
+LONG_VALUE = r"(?<=[=:][\x20\x22\x27]{0,3})([A-Za-z0-9+/_-]{14})[A-Za-z0-9+/_-]{12,}+"
+REWRITES = [
+    {PHONE: "phone: ($1) $2-$3", EMAIL: "$1 (at) $2 (dot) $3", SECRET_NAME: "ref"},
+    {PHONE: "tel 0$1/$2$3, fax 2024-05-06", EMAIL: "$1 [at] $2 [dot] $3", SECRET_NAME: "password: ordinary-words password"},
+    {PHONE: "total ($1) $2-$3 call $1 $2 $3", EMAIL: "$1 at $2 dot $3", LONG_VALUE: "$1"},
+]
+
+
+def forms(text: Column) -> Column:
+    """The text, and what ``REWRITES`` make of it."""
+    return F.array_distinct(F.array(text, *[reduce(lambda t, way: F.regexp_replace(t, way[0], way[1]), ways.items(), text) for ways in REWRITES]))
+
+
 def candidates(text: Column) -> Column:
     return F.concat(*[matches(text, kind, pattern) for kind, pattern in GENERATORS.items()])
 
@@ -158,8 +177,8 @@ def fit_spans(df: DataFrame, documents: int = 6000, precision: float = 0.98) ->
     """Fits the trees on the candidates of up to ``documents`` different texts, drawn by
     hash; copies of a text count once.
 
-    The threshold is the lowest score with the wanted precision on the candidates of all
-    texts that the trees have not seen. None if the sample has only one kind of candidate."""
+    The threshold lies halfway below the lowest positive score that has the wanted precision
+    on the candidates of all texts that the trees have not seen. None if the sample has only one kind of candidate."""
     texts = df.select(plain(F.col("text")).alias("text")).withColumn("_hash", F.xxhash64("text")).where(
         F.col("text").rlike(r"[0-9@=]|\(at\)|\[at\]"))
     drawn = [r["_hash"] for r in texts.select("_hash").distinct().orderBy("_hash").limit(documents).collect()]
@@ -169,27 +188,30 @@ def fit_spans(df: DataFrame, documents: int = 6000, precision: float = 0.98) ->
     fitting = (F.col("_hash") <= drawn[-1]) & (F.pmod("_hash", F.lit(4)) > 0)
 
     def judged(some: DataFrame) -> DataFrame:
-        found = some.select("_hash", F.explode(candidates(F.col("text"))).alias("c"))
-        return found.select("_hash", "c.start", "c.kind", known_format(F.col("c")).cast("double").alias("label"),
+        # All forms of a text have its hash, so they are either fitted or held back.
+        written = F.when(F.col("_hash") <= drawn[-1], forms(F.col("text"))).otherwise(F.array("text"))
+        found = some.select("_hash", F.posexplode(written).alias("form", "text")).select("_hash", "form", F.explode(candidates(F.col("text"))).alias("c"))
+        return found.select("_hash", "form", "c.start", "c.kind", known_format(F.col("c")).cast("double").alias("label"),
                             *[f.alias(n) for f, n in zip(features(F.col("c")), FEATURES)])
 
-    once = ["_hash", "start", "kind"]
+    once = ["_hash", "form", "start", "kind"]
     fitted = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         judged(texts.where(fitting)).dropDuplicates(once)).select("label", "features").cache()
     if fitted.select("label").distinct().count() < 2:
         fitted.unpersist()
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.5, seed=7).fit(fitted)
+    model = GBTClassifier(maxIter=10, maxDepth=5, stepSize=0.5, seed=7).fit(fitted)
     fitted.unpersist()
     result = SpanModel([t._java_obj.rootNode() for t in model.trees], list(model.treeWeights), 0.0)
     scores = judged(texts.where(~fitting)).select(*once, "label", result.score([F.col(n) for n in FEATURES]).alias("score")).dropDuplicates(
         once).groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).collect()
     right = total = 0
-    best = 0.0 if not scores else float("inf")
-    for row in scores:
+    best, reached = 0.0, 0.0
+    for row, lower in zip(scores, [r["score"] for r in scores[1:]] + [0.0]):
         right, total = right + row["right"], total + row["n"]
-        if right >= precision * total and row["score"] > 0:
-            best = row["score"]
+        # Where no score has the wanted precision, the one that comes closest counts.
+        if row["score"] > 0 and min(right / total, precision) >= reached:
+            best, reached = max(0.0, (row["score"] + lower) / 2), min(right / total, precision)
     result.threshold = best
     return result
 
@@ -198,14 +220,14 @@ def find_spans(df: DataFrame, model: SpanModel | None) -> DataFrame:
     """``df`` with ``base_spans`` and ``spans``: arrays of ``start, kind, end`` in code
     points, sorted; ``kind`` is an index into ``KINDS``.
 
-    ``spans`` has all base spans and the selected candidates that overlap none of them;
-    without a model these are the ones that ``known_format`` holds for.
+    ``spans`` has all base spans and the candidates that overlap none of them and score at
+    least the model's threshold. Without a model ``known_format`` selects.
     A null or empty text has none. Columns with a result's name are replaced."""
     text = F.col("_plain")
     base = F.concat(*[valid_matches(text, kind, pattern) for kind, pattern in FORMATS.items()])
     short = lambda spans: F.array_sort(F.transform(spans, lambda m: F.struct(m["start"], m["kind"], m["end"]))).cast(SPAN)
     located = without(df, ["base_spans", "spans", "_plain"]).withColumn("_plain", plain(F.col("text"))).withColumn("base_spans", short(base))
-    wanted = lambda c: known_format(c) if model is None else known_format(c) | (model.score(features(c)) >= model.threshold)
+    wanted = lambda c: known_format(c) if model is None else let(F.array(*features(c)), lambda v: model.score([F.get(v, i) for i in range(len(FEATURES))])) >= model.threshold
     chosen = F.filter(candidates(text), lambda c: ~F.exists(F.col("base_spans"), lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])) & wanted(c))
     return located.withColumn("spans", F.array_sort(F.concat("base_spans", short(chosen)))).drop("_plain")
 

@@ -45,3 +45,22 @@ def test_long_runs_take_linear_time(spark):
     begun = time.monotonic()
     assert personal_data.find_spans(docs, None).agg(F.sum(F.size("base_spans"))).first()[0] == 0
     assert time.monotonic() - begun < 60
+
+
+def test_trees_select_what_fixed_formats_miss(spark):
+    """All names, numbers and secrets are invented for the test."""
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("abdegiklmnorstu", k=draw.randint(2, 9)))
+    values = [lambda: f"+1 ({draw.randint(100, 999)}) 555-{draw.randint(1000, 9999)}", lambda: f"{word()}.{word()}@{word()}.example",
+              lambda: f'token = "{draw.getrandbits(160):040x}"', lambda: f"{draw.randint(1990, 2030)}", lambda: f"{draw.getrandbits(26)}", lambda: f"id={word()}{word()}"]
+    texts = [" ".join(draw.choice(values)() if draw.random() < 0.1 else word() for _ in range(30)) for _ in range(400)]
+    docs = lambda some: spark.createDataFrame(list(enumerate(some)), "doc_id long, text string")
+    model = personal_data.fit_spans(docs(texts))
+    wanted = {"phone: 555 010 9999 now": "number:7:19", "call us at (980) 555-6268": "number:11:25", "write to jo (at) site (dot) org": "contact:9:31",
+              "password = Ab3dEf6hIj9kLm2n": "secret:11:27", "on 2024-05-06 phone 2024-05-06": "", "id = Ab3dEf6hIj9kLm2n": "", "total 5550109999": "",
+              "mail a@b.co": "email:5:11"}
+    spans = lambda: {r.text: r.spans for r in personal_data.find_spans(docs(wanted), model).select("text", personal_data.span_list("spans").alias("spans")).collect()}
+    assert spans() == wanted
+    # Nothing but the score selects: out of reach, only the fixed formats stay.
+    model.threshold = float("inf")
+    assert spans() == {text: span if "email" in span else "" for text, span in wanted.items()}
