@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skerry.operators import churn
 from skerry.operators import engagement as eng
 from skerry.operators import influence
 from skerry.sources import tables
@@ -145,6 +146,11 @@ def most_liked_posts(spark: SparkSession, base: str, k: int = TOP_K) -> DataFram
     return eng.most_liked_posts(hourly_post_stats(spark, base), k)
 
 
+def churn_forecast(spark: SparkSession, base: str, as_of: str = "2025-01-25 00:00:00") -> DataFrame:
+    """Every user's risk of falling silent for the seven days from ``as_of`` on."""
+    return churn.churn_risk(tables.stored_events(spark, base), tables.stored_posts(spark, base), as_of)
+
+
 def user_influence(spark: SparkSession, base: str) -> DataFrame:
     """Every user's influence by who reacts to their posts."""
     return influence.influence(spark, influence.given_weights(tables.stored_events(spark, base), tables.stored_posts(spark, base)))
