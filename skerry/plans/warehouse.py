@@ -151,15 +151,11 @@ class Warehouse:
             return spark.read.parquet(self.seed_posts).select(*POST_COLUMNS)
         return spark.createDataFrame([], "post_id string, author_id string, created_at timestamp_ntz")
 
-    def posts(self, spark: SparkSession, exclude_batch: str | None = None) -> DataFrame:
+    def posts(self, spark: SparkSession) -> DataFrame:
         """Stored posts plus the first announcement of every new post id."""
         stored = self.seed_post_table(spark)
         ann = self.announcements(spark)
-        if ann is None:
-            return stored
-        if exclude_batch is not None:
-            ann = ann.filter(F.col("batch") != exclude_batch)
-        return msg.insert_posts(stored, ann)
+        return stored if ann is None else msg.insert_posts(stored, ann)
 
     def quarantine(self, spark: SparkSession) -> DataFrame | None:
         return self.appended(spark, "quarantine")
@@ -368,6 +364,22 @@ def leaderboards(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
     return read_if_exists(spark, wh.path("leaderboards"))
 
 
+def changed_posts(announcements: DataFrame, stored_posts: DataFrame, batch_id: str) -> DataFrame:
+    """``post_id, before, after``: the posts that a stored batch adds or re-resolves, with
+    their author and time without the batch (null for new posts) and with it.
+
+    Both states come from one aggregate over the announcements of the batch's ids. Comparing
+    the whole post table before and after would cost two passes over it, and Spark fails on
+    such a comparison of unions when it splits their partitions at run time."""
+    ids = announcements.where(F.col("batch") == batch_id).select("post_id").distinct()
+    candidates = (announcements.join(ids, "post_id", "left_semi")
+                  .join(stored_posts.select("post_id"), "post_id", "left_anti"))
+    post, position = F.struct("author_id", "created_at"), F.struct(*msg.ENVELOPE)
+    return candidates.groupBy("post_id").agg(
+        F.min_by(post, F.when(F.col("batch") != batch_id, position)).alias("before"),
+        F.min_by(post, position).alias("after")).where(~F.col("before").eqNullSafe(F.col("after")))
+
+
 def affected_hours(spark: SparkSession, wh: Warehouse, batch_id: str) -> DataFrame:
     """Hours whose facts a stored batch can change: the hours of its
     reactions, the creation hours of posts it adds or re-resolves (before and
@@ -383,13 +395,11 @@ def affected_hours(spark: SparkSession, wh: Warehouse, batch_id: str) -> DataFra
                      .select(hour_start("created_at").alias("hour_start")))
     ann = wh.announcements(spark)
     if ann is not None:
-        ids = ann.filter(F.col("batch") == batch_id).select("post_id").distinct()
-        before = wh.posts(spark, exclude_batch=batch_id).join(ids, "post_id", "left_semi")
-        after = wh.posts(spark).join(ids, "post_id", "left_semi")
-        changed = before.exceptAll(after).unionByName(after.exceptAll(before))
-        hours.append(changed.select(hour_start("created_at").alias("hour_start")))
-        changed_ids = changed.select("post_id").distinct()
-        hours.append(wh.events(spark).join(changed_ids, "post_id", "left_semi")
+        changed = changed_posts(ann, wh.seed_post_table(spark), batch_id)
+        times = F.explode(F.array("before.created_at", "after.created_at"))
+        hours.append(changed.select(times.alias("created_at")).where("created_at is not null")
+                     .select(hour_start("created_at").alias("hour_start")))
+        hours.append(wh.events(spark).join(changed.select("post_id"), "post_id", "left_semi")
                      .select(hour_start("created_at").alias("hour_start")))
     if not hours:
         return spark.createDataFrame([], "hour_start timestamp_ntz")

@@ -116,6 +116,40 @@ def test_two_ingest_batches_equal_recompute(spark, sf001):
     assert spark_rows(wh.post_stats(spark)) == spark_rows(eng.hourly_post_stats(merged_events))
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Joins run as they do when no table is small enough to be broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def _made_up_messages(spark, rows):
+    """Messages invented for a test, from (offset, type, user, post, hour)."""
+    texts = [(0, at, dt.datetime(2025, 1, 1), None, json.dumps({
+        "event_type": kind, "user_id": user, "post_id": post, "timestamp": f"2025-01-01T{hour:02d}:30:00"}).encode())
+        for at, kind, user, post, hour in rows]
+    return spark.createDataFrame(texts, "partition int, offset long, timestamp timestamp, key binary, value binary")
+
+
+LATE_POSTS = [[(5, "new_post", "ann", "p", 9), (6, "like", "bob", "p", 10), (7, "like", "bob", "q", 11), (8, "new_post", "eve", "s", 8)],
+              [(1, "new_post", "cid", "p", 7), (9, "new_post", "dan", "q", 12), (10, "new_post", "fay", "s", 6)]]
+
+
+def test_late_posts_refresh_their_hours_in_tables_too_large_to_broadcast(spark, tmp_path, no_broadcasts):
+    """The second batch gives post p another author and q its first; s is stored already."""
+    seed = spark.createDataFrame([("s", "gil", dt.datetime(2025, 1, 1, 5))], "post_id string, author_id string, created_at timestamp_ntz")
+    wh = whm.Warehouse(str(tmp_path / "wh"), None, _write(seed, "posts"))
+    whm.full_refresh(spark, wh)
+    for n, rows in enumerate(LATE_POSTS):
+        got = whm.ingest_and_refresh(spark, wh, _made_up_messages(spark, rows), f"b{n}")
+        assert spark_rows(got) == spark_rows(eng.hourly_user_stats(wh.events(spark), wh.posts(spark)))
+    hours = {r.hour_start.hour for r in whm.affected_hours(spark, wh, "b1").collect()}
+    assert hours == {7, 9, 10, 11, 12}
+
+
 def test_refreshed_hours_without_rows_are_cleared(spark, tmp_path):
     wh = whm.Warehouse(str(tmp_path / "wh"), None, None)
     h1, h2, d2 = (dt.datetime(2025, 1, 1, 10), dt.datetime(2025, 1, 1, 12), dt.datetime(2025, 1, 2, 9))
