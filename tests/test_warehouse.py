@@ -13,6 +13,7 @@ from skerry.operators import messages as msg
 from skerry.plans import warehouse as whm
 from skerry.plans.ingest import topic_reactions
 from skerry.sources import tables, topic
+from skerry.streaming import ingest as stream_ingest
 from tests.compare import spark_rows
 from tests.test_plans import plan
 
@@ -138,10 +139,14 @@ LATE_POSTS = [[(5, "new_post", "ann", "p", 9), (6, "like", "bob", "p", 10), (7,
               [(1, "new_post", "cid", "p", 7), (9, "new_post", "dan", "q", 12), (10, "new_post", "fay", "s", 6)]]
 
 
+def _stored_post(spark):
+    return _write(spark.createDataFrame([("s", "gil", dt.datetime(2025, 1, 1, 5))],
+                                        "post_id string, author_id string, created_at timestamp_ntz"), "posts")
+
+
 def test_late_posts_refresh_their_hours_in_tables_too_large_to_broadcast(spark, tmp_path, no_broadcasts):
     """The second batch gives post p another author and q its first; s is stored already."""
-    seed = spark.createDataFrame([("s", "gil", dt.datetime(2025, 1, 1, 5))], "post_id string, author_id string, created_at timestamp_ntz")
-    wh = whm.Warehouse(str(tmp_path / "wh"), None, _write(seed, "posts"))
+    wh = whm.Warehouse(str(tmp_path / "wh"), None, _stored_post(spark))
     whm.full_refresh(spark, wh)
     for n, rows in enumerate(LATE_POSTS):
         got = whm.ingest_and_refresh(spark, wh, _made_up_messages(spark, rows), f"b{n}")
@@ -150,6 +155,14 @@ def test_late_posts_refresh_their_hours_in_tables_too_large_to_broadcast(spark,
     assert hours == {7, 9, 10, 11, 12}
 
 
+def test_streamed_late_posts_refresh_their_hours_in_tables_too_large_to_broadcast(spark, tmp_path, no_broadcasts):
+    wh, source = whm.Warehouse(str(tmp_path / "wh"), None, _stored_post(spark)), str(tmp_path / "topic")
+    for rows in LATE_POSTS:
+        _made_up_messages(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        stream_ingest.run_ingest(spark, wh, source, refresh_facts=True)
+        assert spark_rows(wh.user_stats(spark)) == spark_rows(eng.hourly_user_stats(wh.events(spark), wh.posts(spark)))
+
+
 def test_refreshed_hours_without_rows_are_cleared(spark, tmp_path):
     wh = whm.Warehouse(str(tmp_path / "wh"), None, None)
     h1, h2, d2 = (dt.datetime(2025, 1, 1, 10), dt.datetime(2025, 1, 1, 12), dt.datetime(2025, 1, 2, 9))
