@@ -17,6 +17,17 @@ ENVELOPE_SCHEMA = "partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY
 ENVELOPE_COLUMNS = ["partition", "offset", "timestamp", "key", "value"]
 
 
+TASK_BYTES = 16 << 20  # of a dump's files that one task parses; as rows in memory they are many times larger
+
+
+def parse_tasks(spark: SparkSession, source: str) -> int:
+    """Over how many tasks to spread the parsing of a dump: the default parallelism, or
+    more for a large one, so that the share of a task does not grow with the dump."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    size = path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+    return max(spark.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+
+
 def _envelope(df: DataFrame) -> DataFrame:
     # Rows without a position are not messages (error records of the reader).
     return (df.select(*ENVELOPE_COLUMNS)
@@ -27,15 +38,15 @@ def read_topic(spark: SparkSession, source: str | dict, min_partitions: int | No
     """The whole topic as a batch DataFrame.
 
     Parsing is CPU-bound, so the read is spread over at least
-    ``min_partitions`` tasks (default: the session's default parallelism):
-    Kafka splits its partitions itself; a dump with fewer file splits than
-    that is redistributed once. Large inputs already have more splits and are
-    left as they are."""
+    ``min_partitions`` tasks (default: the session's default parallelism, for
+    a dump ``parse_tasks``): Kafka splits its partitions itself; a dump with
+    fewer file splits than that is redistributed once."""
     prepare(spark)
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
     if isinstance(source, dict):
+        wanted = min_partitions or spark.sparkContext.defaultParallelism
         opts = {"startingOffsets": "earliest", "endingOffsets": "latest", "minPartitions": str(wanted), **source}
         return _envelope(spark.read.format("kafka").options(**opts).load())
+    wanted = min_partitions or parse_tasks(spark, source)
     df = _envelope(spark.read.schema(ENVELOPE_SCHEMA).parquet(source))
     if df.rdd.getNumPartitions() < wanted:
         df = df.repartition(wanted)
