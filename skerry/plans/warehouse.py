@@ -195,7 +195,10 @@ def store_batch(spark: SparkSession, wh: Warehouse, messages: DataFrame, batch_i
     """Parse one batch of messages and store its reactions, announcements and
     rejects under ``batch=<batch_id>``, replacing an earlier attempt of the
     same batch. An empty batch writes empty folders and changes no result."""
-    parsed = msg.parse_messages(messages, keep_raw=True).persist()
+    parsed = msg.parse_messages(messages, keep_raw=True)
+    # Only the quarantine needs the bytes, so those of accepted messages are not kept.
+    raw = {c: F.when(F.col("reject_reason").isNotNull(), F.col(c)) for c in ("timestamp", "key", "value")}
+    parsed = parsed.withColumns(raw).persist()
     try:
         good = msg.accepted(parsed)
         (msg.reactions(good).select("partition", "offset", *EVENT_COLUMNS, F.to_date("created_at").alias("event_date"))

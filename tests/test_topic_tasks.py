@@ -19,3 +19,8 @@ def dump(spark, sf0001, monkeypatch):
 def test_a_large_dump_is_read_by_more_tasks(spark, dump):
     assert topic.parse_tasks(spark, dump) == 11
     assert topic.read_topic(spark, dump).rdd.getNumPartitions() == 11
+
+
+def test_a_large_dump_is_streamed_by_more_tasks(spark, sf0001, dump):
+    # Each task of the only batch writes one file.
+    assert len(streams.stream_ingest(spark, sf0001).inputFiles()) == 11
