@@ -39,25 +39,35 @@ def in_range(col: str | Column, start, end) -> Column:
     return (c >= ntz(start)) & (c < ntz(end))
 
 
-# Shape of an accepted event time after one trailing 'Z' is dropped: a date,
+# Shape of an accepted event time: a date,
 # then optionally one separator character and HH, HH:MM, HH:MM:SS,
-# HH:MM:SS.fff or HH:MM:SS.ffffff, then optionally a +HH:MM / -HH:MM offset.
+# HH:MM:SS.fff or HH:MM:SS.ffffff, then optionally a +HH:MM / -HH:MM offset,
+# then optionally a 'Z'.
 ISO_TIME_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})"
     r"(?:[\s\S](\d{2})(?::(\d{2})(?::(\d{2})(?:\.(\d{6}|\d{3}))?)?)?)?"
-    r"(?:([+-])(\d{2}):(\d{2}))?\z"
+    r"(?:([+-])(\d{2}):(\d{2}))?Z?\z"
 )
 
 
+# The form that nearly all event times have. A cast reads it several times faster.
+USUAL_TIME_PATTERN = r"^(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}Z\z"
+
+
+def usual_iso_time(text: Column) -> Column:
+    """The TIMESTAMP_NTZ of a text such as ``2025-02-01T00:00:02.059761Z``; null for other
+    forms, which ``iso_time_parts`` reads, and for dates and times that do not exist."""
+    return F.when(text.rlike(USUAL_TIME_PATTERN), F.substring(text, 1, 26).try_cast("timestamp_ntz"))
+
+
 def iso_time_parts(text: str | Column) -> Column:
     """The ten fields of an accepted time text as an array of strings (empty
     for absent parts): year, month, day, hour, minute, second, fraction,
     offset sign, offset hours, offset minutes. Null when the text does not
     have the accepted shape. One regular-expression rewrite finds them all."""
     t = F.col(text) if isinstance(text, str) else text
-    s = F.regexp_replace(t, r"Z\z", "")
-    canon = F.regexp_replace(s, ISO_TIME_PATTERN, "$1|$2|$3|$4|$5|$6|$7|$8|$9|$10")
-    return F.when(s.rlike(ISO_TIME_PATTERN), F.split(canon, r"\|"))
+    canon = F.regexp_replace(t, ISO_TIME_PATTERN, "$1|$2|$3|$4|$5|$6|$7|$8|$9|$10")
+    return F.when(t.rlike(ISO_TIME_PATTERN), F.split(canon, r"\|"))
 
 
 def iso_time_from_parts(parts: str | Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skerry.functions.text import decode_utf8, utf8_flag
-from skerry.functions.time import iso_time_from_parts, iso_time_parts
+from skerry.functions.time import iso_time_from_parts, iso_time_parts, usual_iso_time
 
 MAX_ID_LENGTH = 21
 NEW_POST = "new_post"
@@ -97,8 +97,9 @@ def parse_messages(msgs: DataFrame, keep_raw: bool = False, metrics_name: str |
         v["timestamp"].alias("_ts_text"))
     # Each stage is its own projection; the optimizer keeps them apart rather
     # than repeat the JSON parse and the time parse in every later use.
-    timed = fields.withColumn("_ts_parts", iso_time_parts(F.col("_ts_text")))
-    timed = timed.withColumn("_parsed_ts", iso_time_from_parts(F.col("_ts_parts")))
+    timed = fields.withColumn("_usual_ts", usual_iso_time(F.col("_ts_text")))
+    timed = timed.withColumn("_ts_parts", F.when(F.col("_usual_ts").isNull(), iso_time_parts(F.col("_ts_text"))))
+    timed = timed.withColumn("_parsed_ts", F.coalesce("_usual_ts", iso_time_from_parts(F.col("_ts_parts"))))
     ts_given = F.col("_ts_text").isNotNull() & (F.col("_ts_text") != "")
     missing = F.col("event_type").isNull() | F.col("user_id").isNull() | F.col("post_id").isNull()
     too_long = (F.length("user_id") > MAX_ID_LENGTH) | (F.length("post_id") > MAX_ID_LENGTH)

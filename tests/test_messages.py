@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from skerry.functions.time import parse_iso_time
+from skerry.functions.time import parse_iso_time, usual_iso_time
 from skerry.operators import messages as msg
 from skerry.plans import ingest
 
@@ -226,3 +226,16 @@ def test_validation_fills_the_quarantine(spark, odd, tmp_path):
     columns = ["partition", "offset", "timestamp", "key", "value", "reject_reason"]
     assert rejected.count() > 0
     assert sorted(map(str, rejected.select(*columns).collect())) == sorted(map(str, raw.select(*columns).collect()))
+
+
+def test_usual_times_are_read_by_a_cast_and_agree_with_the_full_parser(spark):
+    usual = ["2025-02-01T00:00:02.059761Z", "0001-01-01T00:00:00.000000Z", "9999-12-31T23:59:59.999999Z", "2024-02-29T12:00:00.000001Z"]
+    none = ["2025-02-29T00:00:00.000000Z", "2025-13-01T00:00:00.000000Z", "2025-01-01T24:00:00.000000Z", "2025-01-01T23:60:00.000000Z",
+            "2025-01-01T23:59:60.000000Z", "0000-01-01T00:00:00.000000Z"]
+    other = ["2025-02-01", "2025-02-01T00:00:02.059761", "2025-02-01T00:00:02.059761ZZ", "2025-02-01T00:00:02.059761+01:00Z", "2025-02-01Z"]
+    rows = spark.createDataFrame([(t,) for t in usual + none + other], "t string").select(
+        "t", usual_iso_time(F.col("t")).alias("quick"), parse_iso_time("t").alias("full")).collect()
+    assert all(r.quick == r.full and r.full is not None for r in rows if r.t in usual)
+    assert all(r.quick is None and r.full is None for r in rows if r.t in none)
+    assert [r.full is not None for r in rows if r.t in other] == [True, True, False, True, True]
+    assert all(r.quick is None for r in rows if r.t in other)
