@@ -54,3 +54,12 @@ def test_split_users_give_the_same_similar_movies(spark, sf0001):
     table = spark.read.parquet(f"{sf0001}/movie_ratings.parquet")
     whole = sorted(map(tuple, similar.similar_movies(table).collect()))
     assert whole and sorted(map(tuple, similar.similar_movies(table, part=3).collect())) == whole
+
+
+def test_similar_movies_shuffle_lists_not_pairs(spark):
+    table = spark.createDataFrame([(u, m, 5.0) for u in range(40) for m in range(60) if (u * m + m) % 7 < 3], RATINGS)
+    found = similar.similar_movies(table, pairs=500)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    last_shuffle = next(line for line in plan.splitlines() if "Exchange" in line)
+    assert "block" in last_shuffle
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, similar.similar_movies(table).collect()))
