@@ -6,6 +6,7 @@ import numpy as np
 
 from skerry.operators import influence
 from skerry.plans import engagement
+from skerry.session import stored
 
 EVENTS = "event_type string, user_id string, post_id string"
 
@@ -56,3 +57,13 @@ def test_influence_of_stored_users(spark, odd):
 def test_nobody_reacts(spark):
     none = influence.given_weights(spark.createDataFrame([], EVENTS), spark.createDataFrame([], "post_id string, author_id string"))
     assert influence.influence(spark, none).isEmpty()
+
+
+def test_values_are_stored_once_in_several_rounds(spark, monkeypatch):
+    names = []
+    monkeypatch.setattr(influence, "stored", lambda s, df, name: names.append(name) or stored(s, df, name))
+    posts = [(f"p{i}", f"u{i}") for i in range(40)]
+    events = [("like", f"u{i + 1}", f"p{i}") for i in range(39)] + [("like", "u0", "p1")]
+    weights = influence.given_weights(spark.createDataFrame(events, EVENTS), spark.createDataFrame(posts, "post_id string, author_id string"))
+    check(dict(influence.influence(spark, weights, tolerance=0, most_rounds=80).collect()), exact(events, posts))
+    assert names.count("influence") <= 20
