@@ -26,6 +26,7 @@ from skerry.llm.window_network import WindowNetwork, windows
 VOCABULARY = 100_000  # words whose counts are sent to the executors; the others' are joined
 ROUNDS = 3  # training passes, which share the words of all texts
 SLICE = 32_768  # parameters that are averaged together
+COPY_WORDS = 4  # words that a copy of the network sees per parameter, at least
 
 
 def split_words(text: bytes) -> list[bytes]:
@@ -121,10 +122,19 @@ def places_of(turn: int) -> slice:
     return slice(turn, None, ROUNDS)
 
 
+def copies(kinds: Classes, cores: int) -> int:
+    """How many copies of the network are trained at once: one per core, and more only as
+    the texts grow faster than the network. So the copies that are sent to be averaged
+    stay small beside the texts."""
+    words = kinds.size**2  # the classes follow the square root of the words
+    return max(cores, words // (COPY_WORDS * kinds.network().flat.size))
+
+
 def train(classes: DataFrame, kinds: Classes) -> np.ndarray:
-    """The network's parameters, from rounds in which every partition trains a copy on
+    """The network's parameters, from rounds in which every task trains a copy on
     its texts and the copies are averaged by the words they have seen."""
     spark, flat = classes.sparkSession, kinds.network().flat
+    texts = classes.select("classes").coalesce(copies(kinds, spark.sparkContext.defaultParallelism))
     batch_size = max(512, kinds.size)  # an update costs as much as there are classes
     for turn in range(ROUNDS):
         sent = spark.sparkContext.broadcast(flat)
@@ -140,19 +150,23 @@ def train(classes: DataFrame, kinds: Classes) -> np.ndarray:
                     for at in range(0, len(mixed), batch_size):
                         part = mixed[at:at + batch_size]
                         slope = network.gradient(around[part], target[part])
-                        square += slope**2
-                        network.flat -= 0.1 * slope / np.sqrt(square)
+                        power = slope * slope
+                        square += power
+                        slope /= np.sqrt(square, out=power)
+                        slope *= np.float32(0.1)
+                        network.flat -= slope
                     seen += len(target)
             if seen:
                 for at in range(0, len(network.flat), SLICE):
-                    sums = (network.flat[at:at + SLICE].astype("<f8") * seen).tobytes()
-                    yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([seen], pa.int64()), pa.array([sums], pa.binary())], ["at", "seen", "sums"])
+                    found = network.flat[at:at + SLICE].astype("<f4").tobytes()
+                    yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([seen], pa.int64()), pa.array([found], pa.binary())], ["at", "seen", "found"])
 
         def average(table: pa.Table) -> pa.Table:
-            total = sum(np.frombuffer(s.as_py(), "<f8") for s in table.column("sums")) / sum(table.column("seen").to_pylist())
-            return pa.table({"at": table.column("at")[:1], "means": pa.array([total.astype("<f4").tobytes()], pa.binary())})
+            seen = table.column("seen").to_pylist()
+            total = sum(np.frombuffer(f.as_py(), "<f4").astype(float) * n for f, n in zip(table.column("found"), seen))
+            return pa.table({"at": table.column("at")[:1], "means": pa.array([(total / sum(seen)).astype("<f4").tobytes()], pa.binary())})
 
-        means = classes.select("classes").mapInArrow(run, "at long, seen long, sums binary").groupBy("at").applyInArrow(
+        means = texts.mapInArrow(run, "at long, seen long, found binary").groupBy("at").applyInArrow(
             average, "at long, means binary").collect()
         if means:
             flat = np.frombuffer(b"".join(bytes(r["means"]) for r in sorted(means, key=lambda r: r["at"])), "<f4")

@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
 OFFSETS = (-2, -1, 1, 2)
-CHUNK = 16_384
+CHUNK = 65_536  # places that are scored at once
+BLOCK = 2048  # places whose groups are predicted at once: their scores stay in the processor's cache
 
 
-def log_softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+def exponentials(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For scores with a column per place: ``exp(scores - shift)``, written over them, and
+    the shifts, which keep it from overflowing."""
+    shift = scores.max(axis=0)
+    scores -= shift
+    return np.exp(scores, out=scores), shift
 
 
 def log_chosen(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The wanted column of each row of ``log_softmax``."""
-    scores -= scores.max(axis=1, keepdims=True)
-    chosen = scores[np.arange(len(wanted)), wanted]
-    return chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
+    """The log-probability of the wanted row of each column."""
+    chosen = scores[wanted, np.arange(len(wanted))]
+    powers, shift = exponentials(scores)
+    return chosen - shift - np.log(powers.sum(axis=0))
+
+
+def slope_of(scores: np.ndarray, wanted: np.ndarray, weight: np.float32) -> np.ndarray:
+    """Slope of the negative log-probability of each column's wanted row, times ``weight``."""
+    slope, _ = exponentials(scores)
+    slope *= weight / slope.sum(axis=0)
+    slope[wanted, np.arange(len(wanted))] -= weight
+    return slope
 
 
 class WindowNetwork:
@@ -33,66 +43,80 @@ class WindowNetwork:
         self.classes, self.width, self.groups, self.members = classes, width, groups, classes // groups
         # A single group needs no prediction.
         choices = groups if groups > 1 else 0
-        shapes = [(len(OFFSETS), classes + 1, width), (width, classes), (classes,), (width, choices), (choices,)]
+        # The last row of what predicts classes and groups is their bias.
+        shapes = [(len(OFFSETS), classes + 1, width), (width + 1, classes), (width + 1, choices)]
         sizes = [int(np.prod(s)) for s in shapes]
-        ends = np.cumsum(sizes)
-        if flat is None:
+        fresh = flat is None
+        if fresh:
             flat = np.random.default_rng(11).normal(0, 0.1, sum(sizes)).astype(np.float32)
-            flat[ends[1]:ends[2]] = flat[ends[3]:] = 0
-        self.flat = flat.astype(np.float32)
-        self.parts = [p.reshape(s) for p, s in zip(np.split(self.flat, ends[:-1]), shapes)]
+        self.flat, self.shapes, self.ends = flat.astype(np.float32), shapes, np.cumsum(sizes)[:-1]
+        self.parts = self.split(self.flat)
+        if fresh:
+            self.parts[1][-1] = self.parts[2][-1] = 0
+
+    def split(self, flat: np.ndarray) -> list[np.ndarray]:
+        return [p.reshape(s) for p, s in zip(np.split(flat, self.ends), self.shapes)]
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self.parts[0][k][around[:, k]] for k in range(len(OFFSETS))))
+        """The hidden values of each place, and a one for the bias."""
+        total = self.parts[0][0].take(around[:, 0], axis=0)
+        for k in range(1, len(OFFSETS)):
+            total += self.parts[0][k].take(around[:, k], axis=0)
+        found = np.ones((len(around), total.shape[1] + 1), np.float32)
+        np.tanh(total, out=found[:, :-1])
+        return found
+
+    def by_group(self, target: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
+        """The order of the targets by group and, for each group with targets, their places
+        in this order and the group's classes."""
+        group = (target // self.members).astype(np.min_scalar_type(self.groups))
+        ends = np.cumsum(np.bincount(group, minlength=self.groups)).tolist()
+        return np.argsort(group, kind="stable"), [
+            (slice(start, end), slice(g * self.members, (g + 1) * self.members))
+            for g, (start, end) in enumerate(zip([0, *ends], ends)) if start < end]
 
-    def by_group(self, target: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
-        """For each group with targets: their places and the group's classes."""
-        group = target // self.members
-        order = np.argsort(group, kind="stable")
-        ends = np.cumsum(np.bincount(group, minlength=self.groups))
-        for g, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
-            if start < end:
-                yield order[start:end], slice(g * self.members, (g + 1) * self.members)
+    def blocks(self, places: int) -> list[slice]:
+        """The places in blocks whose groups are predicted together; none for a single group."""
+        return [slice(at, at + BLOCK) for at in range(0, places, BLOCK)] if self.groups > 1 else []
 
     def log_probabilities(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Log-probability of each target, given its neighbours."""
-        _, out, bias, choose, choose_bias = self.parts
+        _, out, choose = self.parts
         found = np.zeros(len(target), np.float32)
         for at in range(0, len(target), CHUNK):
-            hidden, wanted, logs = self.hidden(around[at:at + CHUNK]), target[at:at + CHUNK].astype(np.int64), found[at:at + CHUNK]
-            if self.groups > 1:
-                logs += log_chosen(hidden @ choose + choose_bias, wanted // self.members)
-            for rows, own in self.by_group(wanted):
-                logs[rows] += log_chosen(hidden[rows] @ out[:, own] + bias[own], wanted[rows] - own.start)
+            order, groups = self.by_group(target[at:at + CHUNK])
+            hidden, wanted = self.hidden(around[at:at + CHUNK][order]), target[at:at + CHUNK][order].astype(np.int64)
+            logs = np.zeros(len(wanted), np.float32)
+            for rows in self.blocks(len(wanted)):
+                logs[rows] = log_chosen(choose.T @ hidden[rows].T, wanted[rows] // self.members)
+            for rows, own in groups:
+                logs[rows] += log_chosen(out[:, own].T @ hidden[rows].T, wanted[rows] - own.start)
+            found[at + order] = logs
         return found
 
     def gradient(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Slope of the mean negative log-probability by all parameters."""
-        _, out, bias, choose, choose_bias = self.parts
-        hidden, target, slopes = self.hidden(around), target.astype(np.int64), np.zeros_like(self.flat)
-        embed, to_out, to_bias, to_choose, to_choose_bias = [
-            p.reshape(q.shape) for p, q in zip(np.split(slopes, np.cumsum([q.size for q in self.parts])[:-1]), self.parts)]
-
-        def slope_of(logs: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-            slope = np.exp(logs)
-            slope[np.arange(len(wanted)), wanted] -= 1
-            return slope / np.float32(len(target))
-
+        _, out, choose = self.parts
+        order, groups = self.by_group(target)
+        around, target, slopes = around[order], target[order].astype(np.int64), np.zeros_like(self.flat)
+        hidden, weight = self.hidden(around), np.float32(1 / len(target))
+        embed, to_out, to_choose = self.split(slopes)
         back = np.zeros_like(hidden)
-        if self.groups > 1:
-            slope = slope_of(log_softmax(hidden @ choose + choose_bias), target // self.members)
-            to_choose[:], to_choose_bias[:], back = hidden.T @ slope, slope.sum(axis=0), slope @ choose.T
-        for rows, own in self.by_group(target):
-            part = hidden[rows]
-            slope = slope_of(log_softmax(part @ out[:, own] + bias[own]), target[rows] - own.start)
-            to_out[:, own], to_bias[own] = part.T @ slope, slope.sum(axis=0)
-            back[rows] += slope @ out[:, own].T
+        for rows in self.blocks(len(target)):
+            slope = slope_of(choose.T @ hidden[rows].T, target[rows] // self.members, weight)
+            to_choose += (slope @ hidden[rows]).T
+            back[rows] = slope.T @ choose.T
+        for rows, own in groups:
+            slope = slope_of(out[:, own].T @ hidden[rows].T, target[rows] - own.start, weight)
+            to_out[:, own] = (slope @ hidden[rows]).T
+            back[rows] += slope.T @ out[:, own].T
         back *= 1 - hidden**2
+        back = np.ascontiguousarray(back[:, :-1])
         for k in range(len(OFFSETS)):
             order = np.argsort(around[:, k], kind="stable")
             near = around[order, k]
             starts = np.flatnonzero(np.concatenate([[True], near[1:] != near[:-1]]))
-            embed[k][near[starts]] = np.add.reduceat(back[order], starts, axis=0)
+            embed[k][near[starts]] = np.add.reduceat(back.take(order, axis=0), starts, axis=0)
         return slopes
 
 

@@ -206,6 +206,14 @@ def test_rare_words_have_their_own_counts(spark, monkeypatch):
     assert masked_lm.Classes.for_words(10**9).size > 5 * masked_lm.Classes.for_words(10**7).size
 
 
+def test_copies_of_the_network_stay_small_beside_the_texts():
+    """Words and parameters take about as many bytes each."""
+    for words in (10**8, 10**9, 10**10):
+        kinds = masked_lm.Classes.for_words(words)
+        assert masked_lm.copies(kinds, 1) * kinds.network().flat.size < words / 3
+    assert masked_lm.copies(masked_lm.Classes.for_words(1000), 12) == 12
+
+
 def test_training_rounds_cover_every_word_once():
     places = np.concatenate([np.arange(100)[masked_lm.places_of(turn)] for turn in range(masked_lm.ROUNDS)])
     assert sorted(places) == list(range(100))
