@@ -34,9 +34,12 @@ def start_ingest(spark: SparkSession, wh: whm.Warehouse, source: str | dict, che
     tables for exactly the hours it affects (late reactions and late posts
     included), so the facts stay current while the topic streams in. A
     replayed batch recomputes the same hours from the same stored rows.
+    Fact tables that do not exist yet are first built from all stored rows.
 
     Old batches are merged as soon as ``fan_in`` of the same span exist, so that the
     stored files stay few."""
+    if refresh_facts and any(wh.facts(spark, name) is None for name in ("post_stats", "user_stats")):
+        whm.full_refresh(spark, wh)
     compactor = Compactor(spark, wh, fan_in)
     stream = topic.stream_topic(spark, source, max_per_trigger, min_partitions)
     checkpoint = checkpoint or join_path(wh.root, "_checkpoints", "ingest")
