@@ -60,6 +60,17 @@ def usual_iso_time(text: Column) -> Column:
     return F.when(text.rlike(USUAL_TIME_PATTERN), F.substring(text, 1, 26).try_cast("timestamp_ntz"))
 
 
+# The usual form with fewer digits of a second, or without the Z.
+SHORTER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{3}(?:\d{3})?)?Z?\z"
+
+
+def in_usual_form(text: Column) -> Column:
+    """A text such as ``2025-02-01T00:00:02`` or ``2025-02-01T00:00:02.059Z`` in the form
+    that ``usual_iso_time`` reads; null for texts that lack other parts or have more."""
+    fraction = F.rpad(F.rtrim(F.substring(text, 21, 7), F.lit("Z")), 6, "0")
+    return F.when(text.rlike(SHORTER_TIME_PATTERN), F.concat(F.substring(text, 1, 19), F.lit("."), fraction, F.lit("Z")))
+
+
 def iso_time_parts(text: str | Column) -> Column:
     """The ten fields of an accepted time text as an array of strings (empty
     for absent parts): year, month, day, hour, minute, second, fraction,

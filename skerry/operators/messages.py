@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skerry.functions.text import decode_utf8, utf8_flag
-from skerry.functions.time import iso_time_from_parts, iso_time_parts, usual_iso_time
+from skerry.functions.time import in_usual_form, iso_time_from_parts, iso_time_parts, usual_iso_time
 
 MAX_ID_LENGTH = 21
 NEW_POST = "new_post"
@@ -47,16 +47,25 @@ def decode_messages(msgs: DataFrame) -> DataFrame:
 FIELDS = "struct<event_type:string,user_id:string,post_id:string,timestamp:string>"
 
 
+def json_pair(text: Column) -> tuple[Column, str]:
+    """The text as the first of two array elements, and the name of the second one."""
+    end = uuid.uuid4().hex
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"event_type":"{end}"}}]')), f"array<{FIELDS}>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}), end
+
+
+def first_of(pair: Column, end: str) -> Column:
+    """The first element of a ``json_pair``; null if it is not followed by the second alone."""
+    return F.when((F.size(pair) == 2) & (F.get(pair, 1)["event_type"] == end), F.get(pair, 0))
+
+
 def json_object(text: Column) -> Column:
     """The fields of a text that is exactly one JSON object, else null.
 
     The text is read as the first of two array elements, with a known one behind it:
     anything after the object, or a second one, moves or breaks that element. Its name is
     random, so that no message can bring it along. Of a repeated key the last value counts."""
-    end = uuid.uuid4().hex
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"event_type":"{end}"}}]')), f"array<{FIELDS}>",
-                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.when((F.size(pair) == 2) & (F.get(pair, 1)["event_type"] == end), F.get(pair, 0))
+    return first_of(*json_pair(text))
 
 
 def as_written(field: str, value: Column, text: Column) -> Column:
@@ -65,7 +74,8 @@ def as_written(field: str, value: Column, text: Column) -> Column:
     number = r"^-?(?:0|[0-9]+\.[0-9]+(?:E-?[0-9]+)?)$"
     written = F.try_element_at(F.regexp_extract_all(
         text, F.lit(rf'(?<!\\)"{field}"[ \t\n\r]*+:[ \t\n\r]*+(-?[0-9][0-9.eE+-]*+)'), F.lit(1)), F.lit(-1))
-    return F.when(value.rlike(number), F.when(written.try_cast("double") == value.try_cast("double"), written)
+    # Comparing with the character after 9 rules out most other values without the expression.
+    return F.when((value < ":") & value.rlike(number), F.when(written.try_cast("double") == value.try_cast("double"), written)
                   .otherwise(value)).otherwise(value)
 
 
@@ -86,8 +96,11 @@ def parse_messages(msgs: DataFrame, keep_raw: bool = False, metrics_name: str |
     staged = msgs.select(*ENVELOPE, "timestamp", text.alias("_text"),
                          *([F.col("timestamp").alias("_timestamp"), F.col("key").alias("_key"),
                             F.col("value").alias("_value")] if keep_raw else []))
-    shaped = F.col("_text").rlike(r"^[ \t\n\r]*\{") & F.col("_text").rlike(r"\}[ \t\n\r]*\z")
-    staged = staged.withColumn("_v", F.when(shaped, json_object(F.col("_text"))))
+    space = F.lit(" \t\n\r")
+    shaped = F.ltrim(F.col("_text"), space).startswith("{") & F.rtrim(F.col("_text"), space).endswith("}")
+    # The pair is a column of its own: within a condition it would be parsed anew for each use.
+    pair, end = json_pair(F.col("_text"))
+    staged = staged.withColumn("_pair", F.when(shaped, pair)).withColumn("_v", first_of(F.col("_pair"), end))
     malformed = F.col("_v").isNull()
     v = F.col("_v")
     fields = staged.select(
@@ -97,7 +110,8 @@ def parse_messages(msgs: DataFrame, keep_raw: bool = False, metrics_name: str |
         v["timestamp"].alias("_ts_text"))
     # Each stage is its own projection; the optimizer keeps them apart rather
     # than repeat the JSON parse and the time parse in every later use.
-    timed = fields.withColumn("_usual_ts", usual_iso_time(F.col("_ts_text")))
+    timed = fields.withColumn("_usual_ts", F.coalesce(usual_iso_time(F.col("_ts_text")),
+                                                      usual_iso_time(in_usual_form(F.col("_ts_text")))))
     timed = timed.withColumn("_ts_parts", F.when(F.col("_usual_ts").isNull(), iso_time_parts(F.col("_ts_text"))))
     timed = timed.withColumn("_parsed_ts", F.coalesce("_usual_ts", iso_time_from_parts(F.col("_ts_parts"))))
     ts_given = F.col("_ts_text").isNotNull() & (F.col("_ts_text") != "")

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from skerry.functions.time import parse_iso_time, usual_iso_time
+from skerry.functions.time import in_usual_form, parse_iso_time, usual_iso_time
 from skerry.operators import messages as msg
 from skerry.plans import ingest
 
@@ -239,3 +239,19 @@ def test_usual_times_are_read_by_a_cast_and_agree_with_the_full_parser(spark):
     assert all(r.quick is None and r.full is None for r in rows if r.t in none)
     assert [r.full is not None for r in rows if r.t in other] == [True, True, False, True, True]
     assert all(r.quick is None for r in rows if r.t in other)
+
+
+def test_shorter_times_are_read_by_the_same_cast_and_agree_with_the_full_parser(spark):
+    shorter = ["2025-02-01T00:00:02", "2025-02-01T00:00:02Z", "2025-02-01T00:00:02.059", "2025-02-01T00:00:02.059Z", "2025-02-01T00:00:02.059761"]
+    none = ["2025-02-29T00:00:00", "0000-01-01T00:00:00Z", "2025-01-01T24:00:00", "2025-01-01T23:59:60.000"]
+    other = ["2025-02-01", "2025-02-01T00:00", "2025-02-01 00:00:02", "2025-02-01T00:00:02ZZ", "2025-02-01T00:00:02.05", "2025-02-01T00:00:02+01:00", ""]
+    rows = spark.createDataFrame([(t,) for t in shorter + none + other], "t string").select(
+        "t", usual_iso_time(in_usual_form(F.col("t"))).alias("quick"), parse_iso_time("t").alias("full")).collect()
+    assert all(r.quick == r.full and r.full is not None for r in rows if r.t in shorter)
+    assert all(r.quick is None and r.full is None for r in rows if r.t in none)
+    assert all(r.quick is None for r in rows if r.t in other)
+
+
+def test_each_message_is_parsed_once(spark):
+    parsed = msg.parse_messages(_envelopes(spark, [b"{}"]))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
