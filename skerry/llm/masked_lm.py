@@ -130,6 +130,18 @@ def copies(kinds: Classes, cores: int) -> int:
     return max(cores, words // (COPY_WORDS * kinds.network().flat.size))
 
 
+def descend(flat: np.ndarray, square: np.ndarray, slope: np.ndarray) -> None:
+    """Moves the parameters against their slope, less where slopes were steep before.
+    ``square`` sums the squared slopes. A slice at a time stays in the processor's cache."""
+    for at in range(0, len(flat), SLICE):
+        part = slice(at, at + SLICE)
+        power = slope[part] * slope[part]
+        square[part] += power
+        step = np.divide(slope[part], np.sqrt(square[part], out=power), out=power)
+        step *= np.float32(0.1)
+        flat[part] -= step
+
+
 def train(classes: DataFrame, kinds: Classes) -> np.ndarray:
     """The network's parameters, from rounds in which every task trains a copy on
     its texts and the copies are averaged by the words they have seen."""
@@ -150,11 +162,7 @@ def train(classes: DataFrame, kinds: Classes) -> np.ndarray:
                     for at in range(0, len(mixed), batch_size):
                         part = mixed[at:at + batch_size]
                         slope = network.gradient(around[part], target[part])
-                        power = slope * slope
-                        square += power
-                        slope /= np.sqrt(square, out=power)
-                        slope *= np.float32(0.1)
-                        network.flat -= slope
+                        descend(network.flat, square, slope)
                     seen += len(target)
             if seen:
                 for at in range(0, len(network.flat), SLICE):

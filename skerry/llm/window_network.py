@@ -7,26 +7,29 @@ import numpy as np
 OFFSETS = (-2, -1, 1, 2)
 CHUNK = 65_536  # places that are scored at once
 BLOCK = 2048  # places whose groups are predicted at once: their scores stay in the processor's cache
+SMALL = 60  # exponentials of scores up to this size neither overflow nor vanish
 
 
-def exponentials(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def exponentials(scores: np.ndarray, small: bool) -> tuple[np.ndarray, np.ndarray]:
     """For scores with a column per place: ``exp(scores - shift)``, written over them, and
-    the shifts, which keep it from overflowing."""
+    the shifts, which keep it from overflowing. Scores that are all ``small`` need none."""
+    if small:
+        return np.exp(scores, out=scores), np.float32(0)
     shift = scores.max(axis=0)
     scores -= shift
     return np.exp(scores, out=scores), shift
 
 
-def log_chosen(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def log_chosen(scores: np.ndarray, wanted: np.ndarray, small: bool) -> np.ndarray:
     """The log-probability of the wanted row of each column."""
     chosen = scores[wanted, np.arange(len(wanted))]
-    powers, shift = exponentials(scores)
+    powers, shift = exponentials(scores, small)
     return chosen - shift - np.log(powers.sum(axis=0))
 
 
-def slope_of(scores: np.ndarray, wanted: np.ndarray, weight: np.float32) -> np.ndarray:
+def slope_of(scores: np.ndarray, wanted: np.ndarray, weight: np.float32, small: bool) -> np.ndarray:
     """Slope of the negative log-probability of each column's wanted row, times ``weight``."""
-    slope, _ = exponentials(scores)
+    slope, _ = exponentials(scores, small)
     slope *= weight / slope.sum(axis=0)
     slope[wanted, np.arange(len(wanted))] -= weight
     return slope
@@ -66,6 +69,10 @@ class WindowNetwork:
         np.tanh(total, out=found[:, :-1])
         return found
 
+    def small(self) -> bool:
+        """Whether no score can exceed ``SMALL``: hidden values lie between -1 and 1."""
+        return all(np.abs(part).sum(axis=0).max(initial=0) < SMALL for part in self.parts[1:])
+
     def by_group(self, target: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
         """The order of the targets by group and, for each group with targets, their places
         in this order and the group's classes."""
@@ -82,15 +89,15 @@ class WindowNetwork:
     def log_probabilities(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Log-probability of each target, given its neighbours."""
         _, out, choose = self.parts
-        found = np.zeros(len(target), np.float32)
+        found, small = np.zeros(len(target), np.float32), self.small()
         for at in range(0, len(target), CHUNK):
             order, groups = self.by_group(target[at:at + CHUNK])
             hidden, wanted = self.hidden(around[at:at + CHUNK][order]), target[at:at + CHUNK][order].astype(np.int64)
             logs = np.zeros(len(wanted), np.float32)
             for rows in self.blocks(len(wanted)):
-                logs[rows] = log_chosen(choose.T @ hidden[rows].T, wanted[rows] // self.members)
+                logs[rows] = log_chosen(choose.T @ hidden[rows].T, wanted[rows] // self.members, small)
             for rows, own in groups:
-                logs[rows] += log_chosen(out[:, own].T @ hidden[rows].T, wanted[rows] - own.start)
+                logs[rows] += log_chosen(out[:, own].T @ hidden[rows].T, wanted[rows] - own.start, small)
             found[at + order] = logs
         return found
 
@@ -99,15 +106,15 @@ class WindowNetwork:
         _, out, choose = self.parts
         order, groups = self.by_group(target)
         around, target, slopes = around[order], target[order].astype(np.int64), np.zeros_like(self.flat)
-        hidden, weight = self.hidden(around), np.float32(1 / len(target))
+        hidden, weight, small = self.hidden(around), np.float32(1 / len(target)), self.small()
         embed, to_out, to_choose = self.split(slopes)
         back = np.zeros_like(hidden)
         for rows in self.blocks(len(target)):
-            slope = slope_of(choose.T @ hidden[rows].T, target[rows] // self.members, weight)
+            slope = slope_of(choose.T @ hidden[rows].T, target[rows] // self.members, weight, small)
             to_choose += (slope @ hidden[rows]).T
             back[rows] = slope.T @ choose.T
         for rows, own in groups:
-            slope = slope_of(out[:, own].T @ hidden[rows].T, target[rows] - own.start, weight)
+            slope = slope_of(out[:, own].T @ hidden[rows].T, target[rows] - own.start, weight, small)
             to_out[:, own] = (slope @ hidden[rows]).T
             back[rows] += slope.T @ out[:, own].T
         back *= 1 - hidden**2

@@ -217,3 +217,22 @@ def test_copies_of_the_network_stay_small_beside_the_texts():
 def test_training_rounds_cover_every_word_once():
     places = np.concatenate([np.arange(100)[masked_lm.places_of(turn)] for turn in range(masked_lm.ROUNDS)])
     assert sorted(places) == list(range(100))
+
+
+def test_scores_of_any_size_give_probabilities():
+    """Small scores are not shifted before their exponentials are taken, large ones are."""
+    around, target = np.zeros((16, 4), np.int64), np.arange(16)
+    for factor, small in ((1, True), (3000, False)):
+        network = WindowNetwork(16, groups=4)
+        network.flat *= np.float32(factor)
+        assert network.small() is small
+        logs = network.log_probabilities(around, target)
+        assert np.isfinite(logs).all() and abs(np.exp(logs).sum() - 1) < 1e-4
+
+
+def test_sliced_steps_equal_one_step(monkeypatch):
+    monkeypatch.setattr(masked_lm, "SLICE", 7)
+    flat, square, slope = (np.linspace(a, 1, 20, dtype=np.float32) for a in (-1, 0.1, -3))
+    expected = flat - np.float32(0.1) * slope / np.sqrt(square + slope * slope)
+    masked_lm.descend(flat, square, slope)
+    assert np.allclose(flat, expected, atol=1e-6)
